@@ -68,3 +68,19 @@ def strict_bigint(c: Column | str) -> Column:
     """Text to bigint, null when it is not an integer; callers reject such rows."""
     t = _col(c)
     return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+
+
+# Sketch size of the distinct-count estimates: 2^12 buckets give a relative
+# standard error of about 1.6%, and the sketch stays exact while it holds few
+# values.
+DISTINCT_SKETCH_LG_K = 12
+
+
+def approx_distinct(c: Column | str, lg_k: int = DISTINCT_SKETCH_LG_K) -> Column:
+    """Aggregate: estimated distinct non-null values from a mergeable HLL sketch.
+
+    Counts below a few hundred are exact (the sketch keeps the values' hashes
+    until it fills up); larger counts are within about 5% in practice. The
+    estimate is independent of row order and partitioning.
+    """
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), lg_k))).cast("bigint")

@@ -183,12 +183,208 @@ snapshot AS (
     CASE WHEN score_units >= 1500 THEN 'high' WHEN score_units >= 700 THEN 'medium'
       ELSE 'low' END AS churn_risk_label,
     CASE WHEN charge_units >= 500000 THEN 1 ELSE 0 END AS is_high_value,
-    CAST(100 - 2 * network_drops - 5 * critical_events AS DOUBLE) AS network_health_score,
-    TIMESTAMP '{at}' AS pipeline_updated_at
+    CAST(100 - 2 * network_drops - 5 * critical_events AS DOUBLE) AS network_health_score
   FROM scored
 )"""
 
-CUSTOMER_SNAPSHOT_SQL = (
-    f"WITH {CDR_SILVER_CTES},\n{EVENT_SILVER_CTES},\n"
-    + SNAPSHOT_CTES.replace("{at}", "2024-04-11 06:00:00")
-    + "\nSELECT * FROM snapshot WHERE snapshot_date = DATE '2024-04-10'")
+TELECOM_CTES = f"{CDR_SILVER_CTES},\n{EVENT_SILVER_CTES},\n{SNAPSHOT_CTES}"
+
+CUSTOMER_SNAPSHOT_SQL = f"""WITH {TELECOM_CTES}
+SELECT *, TIMESTAMP '2024-04-11 06:00:00' AS pipeline_updated_at
+FROM snapshot WHERE snapshot_date = DATE '2024-04-10'"""
+
+
+# Business days of the bundled data.
+DAYS_CTE = """days AS (
+  SELECT CAST(d AS DATE) AS run_date
+  FROM range(TIMESTAMP '2024-03-01', TIMESTAMP '2024-04-30', INTERVAL 1 DAY) t(d)
+)"""
+
+READINESS_CTES = DAYS_CTE + r""",
+log_days AS (
+  SELECT run_date,
+    bool_or(pipeline = 'cdr') AS has_cdr,
+    bool_or(pipeline = 'events') AS has_events,
+    max(CASE WHEN pipeline = 'cdr' THEN is_processed END) AS cdr_processed
+  FROM run_log GROUP BY run_date
+),
+readiness AS (
+  SELECT d.run_date,
+    CASE WHEN NOT coalesce(l.has_cdr, false) THEN 'WAITING_FOR_CDR'
+         WHEN NOT coalesce(l.has_events, false) THEN 'WAITING_FOR_EVENTS'
+         WHEN l.cdr_processed = 1 THEN 'ALREADY_PROCESSED'
+         ELSE 'READY' END AS status
+  FROM days d LEFT JOIN log_days l USING (run_date)
+)"""
+
+GOLD_READINESS_SQL = f"WITH {READINESS_CTES}\nSELECT run_date, status FROM readiness"
+
+RUNLOG_LATEST_SQL = """SELECT pipeline, run_date, max(is_processed) AS is_processed,
+  max(logged_at) AS logged_at
+FROM run_log GROUP BY pipeline, run_date"""
+
+RUNLOG_APPEND_LANDED_SQL = """SELECT pipeline, run_date, is_processed, logged_at FROM run_log
+UNION ALL
+SELECT 'cdr', DATE '2024-04-29', 0, TIMESTAMPTZ '2024-04-30 06:00:00+00'"""
+
+RUNLOG_MARK_PROCESSED_SQL = """SELECT pipeline, run_date,
+  CASE WHEN run_date = DATE '2024-04-27' THEN 1 ELSE is_processed END AS is_processed,
+  CASE WHEN run_date = DATE '2024-04-27' THEN TIMESTAMPTZ '2024-04-30 06:00:00+00'
+       ELSE logged_at END AS logged_at
+FROM run_log"""
+
+GOLD_DAILY_REFRESH_SQL = f"""WITH {TELECOM_CTES},
+{READINESS_CTES}
+SELECT *, TIMESTAMP '2024-04-30 06:00:00' AS pipeline_updated_at FROM snapshot
+WHERE snapshot_date IN (SELECT run_date FROM readiness WHERE status = 'READY')"""
+
+LATE_DAY_REPROCESS_SQL = f"""WITH {TELECOM_CTES},
+reopened AS (
+  SELECT run_date FROM run_log GROUP BY run_date
+  HAVING max(CASE WHEN pipeline = 'cdr' THEN is_processed END) = 1
+     AND max(CASE WHEN is_processed = 0 THEN logged_at END)
+         > max(CASE WHEN is_processed = 1 THEN logged_at END)
+)
+SELECT *, TIMESTAMP '2024-04-30 06:00:00' AS pipeline_updated_at FROM snapshot
+WHERE snapshot_date IN (SELECT run_date FROM reopened)"""
+
+SNAPSHOT_UPSERT_SQL = f"""WITH {TELECOM_CTES},
+target AS (
+  SELECT *, TIMESTAMP '2024-04-10 06:00:00' AS pipeline_updated_at FROM snapshot
+  WHERE snapshot_date IN (DATE '2024-04-08', DATE '2024-04-09')
+),
+source AS (
+  SELECT *, TIMESTAMP '2024-04-11 06:00:00' AS pipeline_updated_at FROM snapshot
+  WHERE snapshot_date IN (DATE '2024-04-09', DATE '2024-04-10')
+)
+SELECT * FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM source s
+                  WHERE s.customer_id = t.customer_id AND s.snapshot_date = t.snapshot_date)
+UNION ALL SELECT * FROM source"""
+
+BACKFILL_CTES = f"""{TELECOM_CTES},
+backfill AS (
+  SELECT *, TIMESTAMP '2024-04-30 06:00:00' AS pipeline_updated_at FROM snapshot
+  WHERE snapshot_date BETWEEN DATE '2024-03-01' AND DATE '2024-04-29'
+)"""
+
+CHURN_SNAPSHOT_BACKFILL_SQL = f"WITH {BACKFILL_CTES}\nSELECT * FROM backfill"
+
+CHURN_BAND_COUNTS_DAILY_SQL = f"""WITH {BACKFILL_CTES},
+bands AS (
+  SELECT snapshot_date, churn_risk_label, count(*) AS customers,
+    count(*) FILTER (WHERE is_high_value = 1) AS high_value_customers,
+    sum(CAST(round(churn_risk_score * 100) AS HUGEINT)) AS score_units
+  FROM backfill GROUP BY ALL
+)
+SELECT snapshot_date, churn_risk_label, customers, high_value_customers,
+  sign(score_units) * ((2 * abs(score_units) + customers) // (2 * customers)) / 100.0
+    AS avg_churn_risk_score
+FROM bands"""
+
+CHURN_WATCHLIST_SQL = f"""WITH {BACKFILL_CTES}
+SELECT snapshot_date, customer_id, churn_risk_score, total_charges, drop_rate_pct,
+  network_drops, critical_events
+FROM backfill WHERE churn_risk_label = 'high' AND is_high_value = 1"""
+
+GOLD_AUDIT_COUNTS_SQL = f"""WITH {TELECOM_CTES}
+SELECT 'cdr_silver_rows' AS measure, count(*) AS value FROM cdr_silver
+UNION ALL SELECT 'cdr_day_rows', count(*) FROM cdr_silver WHERE call_date = DATE '2024-04-10'
+UNION ALL SELECT 'events_silver_rows', count(*) FROM events_silver
+UNION ALL SELECT 'events_day_rows', count(*) FROM events_silver
+  WHERE event_date = DATE '2024-04-10'
+UNION ALL SELECT 'gold_rows', count(*) FROM snapshot WHERE snapshot_date = DATE '2024-04-10'
+UNION ALL SELECT 'merged_day_rows', count(*) FROM snapshot
+  WHERE snapshot_date = DATE '2024-04-10'"""
+
+REQUIRE_FEEDS_PRESENT_SQL = f"""WITH {CDR_SILVER_CTES},
+{EVENT_SILVER_CTES},
+{DAYS_CTE},
+c AS (SELECT call_date AS run_date, count(*) AS n FROM cdr_silver GROUP BY 1),
+e AS (SELECT event_date AS run_date, count(*) AS n FROM events_silver GROUP BY 1)
+SELECT d.run_date AS business_date, coalesce(c.n, 0) AS cdr_rows,
+  coalesce(e.n, 0) AS event_rows, coalesce(c.n, 0) > 0 AND coalesce(e.n, 0) > 0 AS ok
+FROM days d LEFT JOIN c USING (run_date) LEFT JOIN e USING (run_date)"""
+
+CUSTOMER_USAGE_MONTHLY_SQL = f"""WITH {CDR_SILVER_CTES}
+SELECT customer_id, CAST(date_trunc('month', call_date) AS DATE) AS month,
+  count(*) AS calls, count(DISTINCT call_date) AS active_days,
+  sum(call_duration_mins) AS total_call_mins, sum(charge) AS total_charges,
+  CAST(sum(is_dropped) AS BIGINT) AS dropped_calls,
+  CAST(sum(is_missed) AS BIGINT) AS missed_calls,
+  CAST(sum(is_international) AS BIGINT) AS international_calls,
+  count(*) FILTER (WHERE roaming = 1) AS roaming_calls
+FROM cdr_silver GROUP BY ALL"""
+
+TOWER_DAILY_HEALTH_SQL = f"""WITH {EVENT_SILVER_CTES},
+t AS (
+  SELECT event_date, tower_id, count(*) AS events, count(DISTINCT customer_id) AS customers,
+    CAST(sum(is_dropped_call) AS BIGINT) AS network_drops,
+    CAST(sum(is_outage) AS BIGINT) AS tower_outages,
+    CAST(sum(is_critical) AS BIGINT) AS critical_events,
+    sum(CAST(signal_strength AS HUGEINT)) AS sig_sum, count(signal_strength) AS sig_n,
+    sum(CAST(round(data_speed_mbps * 100000000) AS HUGEINT)) AS speed_units,
+    count(data_speed_mbps) AS speed_n
+  FROM events_silver GROUP BY ALL
+)
+SELECT event_date, tower_id, events, customers, network_drops, tower_outages, critical_events,
+  CASE WHEN sig_n > 0 THEN sign(sig_sum) * ((2 * abs(sig_sum) * 100 + sig_n) // (2 * sig_n))
+    / 100.0 END AS avg_signal_strength,
+  CASE WHEN speed_n > 0 THEN sign(speed_units) * ((2 * abs(speed_units) + speed_n * 1000000)
+    // (2 * speed_n * 1000000)) / 100.0 END AS avg_data_speed
+FROM t"""
+
+EVENT_ONLY_CUSTOMERS_SQL = f"""WITH {CDR_SILVER_CTES},
+{EVENT_SILVER_CTES}
+SELECT event_date, customer_id, count(*) AS events,
+  CAST(sum(is_dropped_call) AS BIGINT) AS network_drops,
+  CAST(sum(is_critical) AS BIGINT) AS critical_events
+FROM events_silver e
+WHERE NOT EXISTS (SELECT 1 FROM cdr_silver c
+                  WHERE c.call_date = e.event_date AND c.customer_id = e.customer_id)
+GROUP BY ALL"""
+
+FILE_DATE_SQL = r"""CAST(try_strptime(regexp_extract(source_file,
+  '^([^_/]+)_([0-9]{8})_([0-9]+)\.[A-Za-z]+$', 2), '%Y%m%d') AS DATE)"""
+
+CDR_QUALITY_DAILY_SQL = f"""WITH {CDR_SILVER_CTES},
+per_day AS (
+  SELECT {FILE_DATE_SQL} AS file_date, reasons FROM cdr_checked
+),
+rules AS (SELECT unnest(['missing_id', 'null_duration', 'negative_charge', 'future_date',
+                         'invalid_customer', 'malformed']) AS reason)
+SELECT p.file_date, r.reason, count(*) FILTER (WHERE list_contains(p.reasons, r.reason))
+    AS failed_rows, count(*) AS total_rows
+FROM per_day p CROSS JOIN rules r GROUP BY ALL"""
+
+EVENTS_QUALITY_DAILY_SQL = f"""WITH {EVENT_SILVER_CTES},
+per_day AS (
+  SELECT {FILE_DATE_SQL} AS file_date, reasons FROM ev_checked
+),
+rules AS (SELECT unnest(['missing_id', 'invalid_customer', 'missing_tower', 'unknown_type',
+                         'unknown_severity', 'future_date', 'malformed']) AS reason)
+SELECT p.file_date, r.reason, count(*) FILTER (WHERE list_contains(p.reasons, r.reason))
+    AS failed_rows, count(*) AS total_rows
+FROM per_day p CROSS JOIN rules r GROUP BY ALL"""
+
+CDR_FILE_LINEAGE_SQL = rf"""SELECT source_file,
+  nullif(regexp_extract(source_file, '^([^_]*)_', 1), '') AS feed,
+  {FILE_DATE_SQL} AS file_date,
+  TRY_CAST(regexp_extract(source_file, '^([^_/]+)_([0-9]{{8}})_([0-9]+)\.[A-Za-z]+$', 3)
+    AS INTEGER) AS file_region,
+  count(*) AS row_count, count(DISTINCT cdr_id) AS distinct_calls,
+  count(DISTINCT customer_id) AS customers
+FROM call_records GROUP BY source_file"""
+
+DUPLICATE_RESEND_REPORT_SQL = """SELECT cdr_id, count(*) AS copies,
+  count(DISTINCT source_file) AS files, min(source_file) AS first_file,
+  max(source_file) AS last_file
+FROM call_records GROUP BY cdr_id HAVING count(*) > 1"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {CDR_SILVER_CTES},
+lagged AS (
+  SELECT {FILE_DATE_SQL} AS file_date, CAST({FILE_DATE_SQL} - p_date AS INTEGER) AS lag_days
+  FROM cdr_parsed WHERE p_date IS NOT NULL
+)
+SELECT file_date, lag_days, count(*) AS row_count FROM lagged
+WHERE lag_days <> 0 GROUP BY ALL"""
