@@ -1,0 +1,22 @@
+"""Joins against lookup tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_lookup(fact: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
+                how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a large table with a lookup, broadcasting the lookup only when small.
+
+    The lookup's row count is checked first (an action over the lookup only).
+    Below ``max_rows`` it is broadcast, so the large side is never shuffled and a
+    lookup key holding most of the rows cannot skew a task. Above it the join is
+    left to the planner (sort-merge, with adaptive skew handling).
+    """
+    small = lookup.limit(max_rows + 1).count() <= max_rows
+    return fact.join(F.broadcast(lookup) if small else lookup, on, how)

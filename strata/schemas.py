@@ -28,6 +28,8 @@ def _data_type(text: str) -> DataType:
         return DecimalType(int(precision), int(scale))
     if text.startswith("array<"):
         return ArrayType(_data_type(text[len("array<"):-1]))
+    if text.startswith("struct<"):
+        return ddl(text[len("struct<"):-1])
     return _SIMPLE_TYPES[text]
 
 
