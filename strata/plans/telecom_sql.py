@@ -388,3 +388,37 @@ lagged AS (
 )
 SELECT file_date, lag_days, count(*) AS row_count FROM lagged
 WHERE lag_days <> 0 GROUP BY ALL"""
+
+
+# File date and region carried in a landed file name such as cdr_20240301_001.csv.
+FILE_LINEAGE_COLUMNS = """source_file,
+  try_strptime(regexp_extract(source_file, '^[^_/]+_([0-9]{8})_[0-9]+\\.[A-Za-z]+$', 1),
+               '%Y%m%d')::date AS file_date,
+  try_cast(regexp_extract(source_file, '^[^_/]+_[0-9]{8}_([0-9]+)\\.[A-Za-z]+$', 1) AS int)
+    AS file_region"""
+
+CDR_BRONZE_SQL = f"""SELECT cdr_id, customer_id, call_date, call_time, call_duration_mins,
+  call_type, destination, charge, status, roaming, {FILE_LINEAGE_COLUMNS}
+FROM call_records"""
+
+EVENTS_BRONZE_SQL = f"""SELECT event_id, customer_id, tower_id, timestamp, event_date,
+  event_type, signal_strength, data_speed_mbps, resolution, duration_secs, severity,
+  {FILE_LINEAGE_COLUMNS}
+FROM network_events"""
+
+
+def _archive(bronze_sql: str) -> str:
+    return f"""SELECT * EXCLUDE (file_date, file_region), year(file_date)::int AS year,
+  month(file_date)::int AS month, day(file_date)::int AS day
+FROM ({bronze_sql})"""
+
+
+CDR_ARCHIVE_BY_MONTH_SQL = _archive(CDR_BRONZE_SQL)
+
+EVENTS_ARCHIVE_BY_MONTH_SQL = _archive(EVENTS_BRONZE_SQL)
+
+LANDED_FILES_SQL = f"""SELECT 'cdr' AS feed, {FILE_LINEAGE_COLUMNS}, count(*) AS row_count
+FROM call_records GROUP BY ALL
+UNION ALL
+SELECT 'events' AS feed, {FILE_LINEAGE_COLUMNS}, count(*) AS row_count
+FROM network_events GROUP BY ALL"""
