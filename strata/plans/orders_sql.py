@@ -140,3 +140,14 @@ PRODUCTS_TRANSLATED_SQL = f"WITH {PRODUCTS_TRANSLATED_CTE}\nSELECT * FROM produc
 
 TRANSLATIONS_SQL = """SELECT product_category_name, product_category_name_english
 FROM category_translation"""
+
+PAYMENT_MIX_MONTHLY_SQL = f"""WITH {SILVER_CTES},
+om AS (
+  SELECT order_id, min(date_trunc('month', order_purchase_timestamp))::date AS order_month
+  FROM orders_clean GROUP BY order_id
+)
+SELECT om.order_month, p.payment_type, count(DISTINCT p.order_id) AS orders,
+  count(*) AS payments, sum(p.payment_value) AS total_value,
+  sum(p.payment_installments)::bigint AS installments
+FROM shop_payments p LEFT JOIN om ON om.order_id = p.order_id
+GROUP BY om.order_month, p.payment_type"""

@@ -290,3 +290,24 @@ def distinct_videos_rows(joined: DataFrame) -> DataFrame:
 def video_distinct_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct trending videos per region and category."""
     return distinct_videos_rows(analytics_rows(spark, source_dir))
+
+
+def trending_days_rows(stats: DataFrame) -> DataFrame:
+    """Per region and video: first and last trending day, distinct days and peak views.
+
+    Rows whose trending date does not parse are left out. The distinct-day
+    count is planned as a two-level aggregate, so each (video, day) collapses
+    map-side before the shuffle.
+    """
+    dated = stats.withColumn("_day", trending_day("trending_date")).where(
+        F.col("_day").isNotNull())
+    return (dated.groupBy("region", "video_id")
+            .agg(F.min("_day").alias("first_trending_date"),
+                 F.max("_day").alias("last_trending_date"),
+                 F.countDistinct("_day").alias("trending_days"),
+                 F.max("views").alias("peak_views")))
+
+
+def video_trending_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each video stays on its region's trending list."""
+    return trending_days_rows(landed_statistics(spark, source_dir))

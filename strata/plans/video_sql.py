@@ -106,3 +106,9 @@ SELECT l.region, l.video_id, l.last_trending_date, l.days_trending,
   p.views, p.likes, p.dislikes, p.comment_count
 FROM last l LEFT JOIN per_day p
   ON p.region = l.region AND p.video_id = l.video_id AND p.d = l.last_trending_date"""
+
+VIDEO_TRENDING_DAYS_SQL = f"""WITH {TYPED_STATS_CTE},
+d AS (SELECT region, video_id, {TRENDING_DAY_SQL} AS day, views FROM typed)
+SELECT region, video_id, min(day) AS first_trending_date, max(day) AS last_trending_date,
+  count(DISTINCT day) AS trending_days, max(views) AS peak_views
+FROM d WHERE day IS NOT NULL GROUP BY region, video_id"""

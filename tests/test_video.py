@@ -21,6 +21,7 @@ CASES = [
     (video.video_stats_register, video_sql.VIDEO_STATS_REGISTER_SQL),
     (video.video_top_by_region_day, video_sql.VIDEO_TOP_BY_REGION_DAY_SQL),
     (video.video_latest_counts, video_sql.VIDEO_LATEST_COUNTS_SQL),
+    (video.video_trending_days, video_sql.VIDEO_TRENDING_DAYS_SQL),
 ]
 
 
