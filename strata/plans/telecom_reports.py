@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.lineage import file_date, file_feed, file_region
@@ -269,3 +269,26 @@ def churn_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retention watchlist over the backfilled snapshots."""
     cdr, events = gold.silver_inputs(spark, source_dir)
     return churn_watchlist_rows(backfill_snapshots(spark, cdr, events))
+
+
+def churn_trend_rows(snapshots: DataFrame) -> DataFrame:
+    """Each customer snapshot with the customer's previous snapshot day and score.
+
+    ``score_change`` is the churn-risk score minus the previous one; the first
+    snapshot of a customer has no previous day. A customer holds one row per
+    day, so the window partition per customer stays small however large the
+    table grows.
+    """
+    by_customer = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    previous = F.lag("churn_risk_score").over(by_customer)
+    return snapshots.select(
+        "customer_id", "snapshot_date", "churn_risk_score",
+        F.lag("snapshot_date").over(by_customer).alias("previous_date"),
+        previous.alias("previous_score"),
+        F.round(F.col("churn_risk_score") - previous, 2).alias("score_change"))
+
+
+def churn_score_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-over-day change of every customer's churn-risk score over the backfill."""
+    cdr, events = gold.silver_inputs(spark, source_dir)
+    return churn_trend_rows(backfill_snapshots(spark, cdr, events))

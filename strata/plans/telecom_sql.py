@@ -422,3 +422,11 @@ FROM call_records GROUP BY ALL
 UNION ALL
 SELECT 'events' AS feed, {FILE_LINEAGE_COLUMNS}, count(*) AS row_count
 FROM network_events GROUP BY ALL"""
+
+CHURN_SCORE_TREND_SQL = f"""WITH {BACKFILL_CTES}
+SELECT customer_id, snapshot_date, churn_risk_score,
+  lag(snapshot_date) OVER w AS previous_date,
+  lag(churn_risk_score) OVER w AS previous_score,
+  round(churn_risk_score - lag(churn_risk_score) OVER w, 2) AS score_change
+FROM backfill
+WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date)"""

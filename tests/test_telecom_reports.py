@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ CASES = [
     (runs.snapshot_upsert, sql.SNAPSHOT_UPSERT_SQL),
     (runs.churn_snapshot_backfill, sql.CHURN_SNAPSHOT_BACKFILL_SQL),
     (runs.gold_audit_counts, sql.GOLD_AUDIT_COUNTS_SQL),
+    (reports.churn_score_trend, sql.CHURN_SCORE_TREND_SQL),
 ]
 
 
@@ -81,3 +84,16 @@ def test_duration_quantiles_are_within_rank_error(spark, sf):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (key, name, v)
             assert min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1), (key, name)
+
+
+def test_trend_of_made_up_snapshots(spark):
+    snaps = spark.createDataFrame(
+        [("C1", dt.date(2024, 3, 1), 7.5), ("C1", dt.date(2024, 3, 3), 15.3),
+         ("C1", dt.date(2024, 3, 2), 7.1), ("C2", dt.date(2024, 3, 2), 0.0)],
+        "customer_id string, snapshot_date date, churn_risk_score double")
+    got = {(r.customer_id, r.snapshot_date): (r.previous_date, r.previous_score, r.score_change)
+           for r in reports.churn_trend_rows(snaps).collect()}
+    assert got == {("C1", dt.date(2024, 3, 1)): (None, None, None),
+                   ("C1", dt.date(2024, 3, 2)): (dt.date(2024, 3, 1), 7.5, -0.4),
+                   ("C1", dt.date(2024, 3, 3)): (dt.date(2024, 3, 2), 7.1, 8.2),
+                   ("C2", dt.date(2024, 3, 2)): (None, None, None)}
