@@ -18,6 +18,22 @@ def require_non_empty(df: DataFrame, label: str) -> None:
         raise DataCheckError(f"{label}: no rows")
 
 
+def require_all_non_empty(frames: Sequence[tuple[DataFrame, str]]) -> None:
+    """Fail when any of the labelled frames has no row, naming the first such label.
+
+    All frames are probed in one job: each contributes at most one row, tagged
+    with its position, to a union that is collected.
+    """
+    probes = [df.select(F.lit(i).alias("_frame")).limit(1) for i, (df, _) in enumerate(frames)]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    seen = {row["_frame"] for row in union.collect()}
+    for i, (_, label) in enumerate(frames):
+        if i not in seen:
+            raise DataCheckError(f"{label}: no rows")
+
+
 def reject_bad_keys(df: DataFrame, keys: Sequence[str], label: str = "source") -> None:
     """Fail when a key column is null or a key occurs twice.
 

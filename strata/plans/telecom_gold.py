@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions.numeric import exact_mean
 from strata.functions.temporal import utc_timestamp_literal
-from strata.operators.guards import require_non_empty
+from strata.operators.guards import require_all_non_empty
 from strata.plans import telecom_silver as silver
 
 # Business day and run time of the bundled data's reference snapshot.
@@ -118,8 +118,8 @@ def build_day_snapshot(cdr_silver: DataFrame, events_silver: DataFrame,
                        day: dt.date, at) -> DataFrame:
     """The snapshot of one business day; fails when either feed has no row that day."""
     cdr_day, events_day = day_inputs(cdr_silver, events_silver, day)
-    require_non_empty(cdr_day, f"call records for {day}")
-    require_non_empty(events_day, f"network events for {day}")
+    require_all_non_empty([(cdr_day, f"call records for {day}"),
+                           (events_day, f"network events for {day}")])
     return customer_snapshots(cdr_day, events_day, at)
 
 

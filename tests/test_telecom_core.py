@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.guards import DataCheckError
+from strata.operators.guards import DataCheckError, require_all_non_empty
 from strata.plans import telecom_gold, telecom_silver, telecom_sql
 from tests.compare import assert_same_rows, schema_of
 
@@ -49,3 +49,11 @@ def test_snapshot_matches_reference(spark, sf, duck):
 def test_snapshot_fails_for_a_day_without_rows(spark, sf):
     with pytest.raises(DataCheckError):
         telecom_gold.customer_churn_snapshot(spark, sf, day=dt.date(2023, 1, 1))
+
+
+def test_guard_names_the_empty_frame(spark):
+    full = spark.range(3)
+    empty = spark.range(0)
+    require_all_non_empty([(full, "calls"), (full, "events")])
+    with pytest.raises(DataCheckError, match="events: no rows"):
+        require_all_non_empty([(full, "calls"), (empty, "events")])
