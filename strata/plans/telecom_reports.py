@@ -292,3 +292,29 @@ def churn_score_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-over-day change of every customer's churn-risk score over the backfill."""
     cdr, events = gold.silver_inputs(spark, source_dir)
     return churn_trend_rows(backfill_snapshots(spark, cdr, events))
+
+
+def outage_call_impact_rows(cdr_silver: DataFrame, events_silver: DataFrame) -> DataFrame:
+    """Per (day, tower) with outages: customers hit and how their calls fared that day.
+
+    A customer is hit when they have an outage event at the tower that day.
+    Calls are first reduced to one row per (day, customer) and the hit pairs
+    made distinct, so the join never multiplies call rows; a customer hit at
+    two towers counts at both.
+    """
+    hit = (events_silver.where(F.col("is_outage") == 1)
+           .select(F.col("event_date").alias("day"), "tower_id", "customer_id").distinct())
+    calls = (cdr_silver.groupBy(F.col("call_date").alias("day"), "customer_id")
+             .agg(F.count(F.lit(1)).alias("calls"), F.sum("is_dropped").alias("dropped")))
+    joined = hit.join(calls, ["day", "customer_id"], "left")
+    return (joined.groupBy(F.col("day").alias("event_date"), "tower_id")
+            .agg(F.count(F.lit(1)).alias("customers_hit"),
+                 F.count("calls").alias("customers_calling"),
+                 F.coalesce(F.sum("calls"), F.lit(0)).cast("bigint").alias("calls"),
+                 F.coalesce(F.sum("dropped"), F.lit(0)).cast("bigint").alias("dropped_calls")))
+
+
+def outage_call_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls and dropped calls of the customers each tower outage touched."""
+    cdr, events = gold.silver_inputs(spark, source_dir)
+    return outage_call_impact_rows(cdr, events)

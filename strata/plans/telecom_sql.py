@@ -430,3 +430,17 @@ SELECT customer_id, snapshot_date, churn_risk_score,
   round(churn_risk_score - lag(churn_risk_score) OVER w, 2) AS score_change
 FROM backfill
 WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date)"""
+
+OUTAGE_CALL_IMPACT_SQL = f"""WITH {TELECOM_CTES},
+hit AS (
+  SELECT DISTINCT event_date AS day, tower_id, customer_id FROM events_silver WHERE is_outage = 1
+),
+day_calls AS (
+  SELECT call_date AS day, customer_id, count(*) AS calls, sum(is_dropped) AS dropped
+  FROM cdr_silver GROUP BY call_date, customer_id
+)
+SELECT h.day AS event_date, h.tower_id, count(*) AS customers_hit,
+  count(c.calls) AS customers_calling, CAST(coalesce(sum(c.calls), 0) AS BIGINT) AS calls,
+  CAST(coalesce(sum(c.dropped), 0) AS BIGINT) AS dropped_calls
+FROM hit h LEFT JOIN day_calls c ON c.day = h.day AND c.customer_id = h.customer_id
+GROUP BY h.day, h.tower_id"""

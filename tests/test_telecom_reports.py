@@ -33,6 +33,7 @@ CASES = [
     (runs.churn_snapshot_backfill, sql.CHURN_SNAPSHOT_BACKFILL_SQL),
     (runs.gold_audit_counts, sql.GOLD_AUDIT_COUNTS_SQL),
     (reports.churn_score_trend, sql.CHURN_SCORE_TREND_SQL),
+    (reports.outage_call_impact, sql.OUTAGE_CALL_IMPACT_SQL),
 ]
 
 
@@ -97,3 +98,17 @@ def test_trend_of_made_up_snapshots(spark):
                    ("C1", dt.date(2024, 3, 2)): (dt.date(2024, 3, 1), 7.5, -0.4),
                    ("C1", dt.date(2024, 3, 3)): (dt.date(2024, 3, 2), 7.1, 8.2),
                    ("C2", dt.date(2024, 3, 2)): (None, None, None)}
+
+
+def test_outage_impact_counts_each_hit_customer_once(spark):
+    events = spark.createDataFrame(
+        [(dt.date(2024, 3, 1), "T1", "C1", 1), (dt.date(2024, 3, 1), "T1", "C1", 1),
+         (dt.date(2024, 3, 1), "T1", "C2", 1), (dt.date(2024, 3, 1), "T2", "C1", 1),
+         (dt.date(2024, 3, 1), "T3", "C3", 0)],
+        "event_date date, tower_id string, customer_id string, is_outage int")
+    calls = spark.createDataFrame(
+        [(dt.date(2024, 3, 1), "C1", 1), (dt.date(2024, 3, 1), "C1", 0),
+         (dt.date(2024, 3, 2), "C2", 1)],
+        "call_date date, customer_id string, is_dropped int")
+    got = {r.tower_id: tuple(r)[2:] for r in reports.outage_call_impact_rows(calls, events).collect()}
+    assert got == {"T1": (2, 1, 2, 1), "T2": (1, 1, 2, 1)}
