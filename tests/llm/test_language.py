@@ -33,6 +33,6 @@ def test_evidence_is_fused(spark, small):
 
 def test_no_documents(spark, folder):
     assert queries.document_language(spark, folder(("documents", [], DOCUMENTS))).count() == 0
-    unlabelled = folder_rows = spark.createDataFrame([(1, "abc def", None, None, 1)], DOCUMENTS)
-    found = language.identify(folder_rows, language.fit_text_model(unlabelled), F.col("text"), F.col("lang"), F.col("source")).first()
+    unlabelled = spark.createDataFrame([(1, "abc def", None, None, 1)], DOCUMENTS)
+    found = language.identify(unlabelled, language.fit_text_model(unlabelled), F.col("text"), F.col("lang"), F.col("source")).first()
     assert not found["language_id"]["accepted"]
