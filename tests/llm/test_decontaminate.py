@@ -58,7 +58,7 @@ def test_hits_match_plain_search(spark, folder, small, monkeypatch):
 def test_passages_are_cut_and_mostly_leaked_documents_go(spark):
     item = "one two three four five six seven eight nine ten eleven"
     rest = "clean words stand all around this passage and stay exactly as they were, "
-    rows = [(1, rest + "“" + item.title() + "”. " + rest, "k", 9), (2, item, "k", 9), (3, rest, "k", 9), (4, None, "k", None)]
+    rows = [(1, rest + "(" + item.title() + "). " + rest, "k", 9), (2, item, "k", 9), (3, rest, "k", 9), (4, None, "k", None)]
     kept = decontaminate.remove_leaks(spark.createDataFrame(rows, "doc_id long, text string, cleaned string, n_chars long"), spark.createDataFrame([(1, item)], ITEMS))
     assert kept.columns == ["doc_id", "text", "cleaned", "n_chars"]
     got = {r["doc_id"]: r for r in kept.collect()}
