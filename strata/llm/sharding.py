@@ -22,9 +22,9 @@ ROW_OVERHEAD = 16
 #: Steps between the smallest and the largest value of a dimension.
 STEPS = 1 << 20
 BINS = 2048
-#: A cut is exact enough once its bin holds this share of a shard, or one row. Equal rows can't be told apart, so the number of tries is bounded.
+#: A cut is exact enough once its bin holds this share of a shard, or one row. Equal rows can't be told apart, so bins have a least width.
 TOLERANCE = 0.002
-MOST_HISTOGRAMS = 5
+FINEST = 1e-7
 
 
 @dataclass
@@ -92,7 +92,7 @@ def split_level(points: DataFrame, root: Node, nodes: dict[int, Node]) -> None:
         axis[k], total[k], before[k] = a, r["size"] if r else 0, 0
         spans[k] = (r[f"min{a}"], r[f"max{a}"] + 1e-6) if r else (0.0, 1.0)
     coarse = set(nodes)
-    for _ in range(MOST_HISTOGRAMS):  # each histogram divides the bin that holds the cut
+    while coarse:  # each histogram divides the bin that holds the cut
         spot = F.create_map(*[x for k in coarse for x in (F.lit(k), F.struct(
             F.lit(axes.index(axis[k])).alias("axis"), F.lit(float(spans[k][0])).alias("low"), F.lit((spans[k][1] - spans[k][0]) / BINS).alias("width")))])
         bins = placed.withColumn("_spot", spot[F.col("_node")]).withColumn(
@@ -111,12 +111,10 @@ def split_level(points: DataFrame, root: Node, nodes: dict[int, Node]) -> None:
                     after = before[k] + size - aim < aim - before[k]
                     node.cut = start + (b + after) * step
                     spans[k] = (start + b * step, start + (b + 1) * step)
-                    if rows > 1 and size > TOLERANCE * total[k] / node.shards:
+                    if rows > 1 and size > TOLERANCE * total[k] / node.shards and step > FINEST:
                         coarse.add(k)
                     break
                 before[k] += size
-        if not coarse:
-            break
     for k, node in nodes.items():
         half = node.shards // 2
         node.low, node.high = Node(k, half), Node(k + half, node.shards - half)
