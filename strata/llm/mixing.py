@@ -62,8 +62,8 @@ def queue(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
     """
     sized = staged(docs.select("doc_id", "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"),
                                word_count(F.col("text")).alias("size")), "mix-sizes")
-    targets = source_targets(sized, **shares).withColumnRenamed("source", "_of")
-    rows = running_total(sized, "source", "place", "size").join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_of")))
+    targets = staged(source_targets(sized, **shares).withColumnRenamed("source", "_of"), "mix-targets")
+    rows = running_total(sized, "source", "place", "size").join(targets, F.col("source").eqNullSafe(F.col("_of")))
     passes = F.floor(F.col("target") / F.col("source_size"))
     rest = F.col("target") - passes * F.col("source_size") - (F.col("running") - F.col("size"))
     last = F.round(F.greatest(F.lit(0.0), F.least(rest, F.col("size").cast("double"))))
