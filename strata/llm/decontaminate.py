@@ -185,7 +185,7 @@ def lookup(automaton: Broadcast) -> Callable[..., Column]:
             rows.append((len(words), spans(hit), sorted({*([] if items is None else items), *(str(automaton.value.ids[i]) for i in new)})))
         return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
 
-    return look
+    return look.asNondeterministic()  # else a filter on its result runs it a second time
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most_words: int = AUTOMATON_WORDS) -> DataFrame:

@@ -97,7 +97,7 @@ def text_evidence(model: TextModel, text: Column) -> Column:
             return ((total - total.max()) / REDUNDANCY).tolist()
         return texts.map(one)
 
-    return score(text)
+    return score.asNondeterministic()(text)  # else a filter on its result runs it a second time
 
 
 def fused(logs: Sequence[Column]) -> Column:
