@@ -36,6 +36,11 @@ def parse_timestamp_lenient(c: Column | str) -> Column:
     return parse_utc_timestamp(F.trim(_col(c)))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def date_from_compact(c: Column | str) -> Column:
     """``yyyyMMdd`` text to a date; null when invalid."""
     c = _col(c)
@@ -43,10 +48,12 @@ def date_from_compact(c: Column | str) -> Column:
 
 
 def utc_timestamp_literal(value) -> Column:
-    """A timestamp literal for a UTC wall-clock time (``datetime`` or text).
+    """A timestamp literal for a UTC wall-clock time (``datetime`` or text); a column stays as it is.
 
     The literal is parsed inside the JVM with an explicit zone, so neither the
     Python process zone nor the session zone can shift it.
     """
+    if isinstance(value, Column):
+        return value
     text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S")
     return F.to_timestamp(F.lit(text + "Z"), "yyyy-MM-dd HH:mm:ssX")

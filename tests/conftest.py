@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ("call_records", "network_events", "run_log", "trending_videos",
           "video_categories", "category_translation", "shop_orders", "shop_order_items",
-          "shop_payments", "shop_reviews", "shop_products", "shop_buyers")
+          "shop_payments", "shop_reviews", "shop_products", "shop_buyers", "shop_sellers", "shop_geolocation")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
