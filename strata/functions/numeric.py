@@ -80,7 +80,9 @@ def approx_distinct(c: Column | str, lg_k: int = DISTINCT_SKETCH_LG_K) -> Column
     """Aggregate: estimated distinct non-null values from a mergeable HLL sketch.
 
     Counts below a few hundred are exact (the sketch keeps the values' hashes
-    until it fills up); larger counts are within about 5% in practice. The
-    estimate is independent of row order and partitioning.
+    until it fills up); larger counts are within about 5% in practice. A
+    sketch filled in one go keeps a running estimate that depends on the order of
+    its values; the union with itself drops it, so the result doesn't.
     """
-    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), lg_k))).cast("bigint")
+    sketch = F.hll_sketch_agg(_col(c), lg_k)
+    return F.round(F.hll_sketch_estimate(F.hll_union(sketch, sketch))).cast("bigint")

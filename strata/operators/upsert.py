@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.guards import reject_bad_keys
-from strata.session import work_path
+from strata.session import discard, work_path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -38,7 +38,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def _write_dynamic(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    (df.write.mode("overwrite")
+    # Rows of a partition meet in few files, and adaptive execution splits a large one.
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
@@ -77,6 +78,7 @@ def overwrite_partitions(spark: SparkSession, target_path: str, schema: StructTy
     _write_dynamic(rebuild(current).select(*schema.fieldNames()), staged_path, partition_by)
     staged = read_partitioned(spark, staged_path, schema)
     _write_dynamic(staged, target_path, partition_by)
+    discard(spark, staged_path)
     return len(touched)
 
 
@@ -88,24 +90,28 @@ def upsert_partitioned(spark: SparkSession, source: DataFrame, target_path: str,
     Matched rows are replaced in all columns, new rows inserted and nothing is
     deleted. Only partitions holding a source row are rewritten; an empty source
     changes nothing and a missing target is created from the source. A null or
-    repeated source key is rejected before any write. Returns the number of
+    repeated source key is rejected before the table is written. The source is
+    computed once, into a staging folder that is deleted at the end. Returns the number of
     partitions written.
     """
     missing = [p for p in partition_by if p not in keys]
     if missing:
         raise ValueError(f"partition columns {missing} must be part of the key")
-    source = source.select(*schema.fieldNames())
-    if check_keys:
-        reject_bad_keys(source, keys)
-    touched = _partition_values(source, partition_by)
-    if not touched:
-        return 0
-    if not table_exists(spark, target_path):
-        _write_dynamic(source, target_path, partition_by)
-        return len(touched)
+    source_path = work_path(spark, "upsert")
+    source.select(*schema.fieldNames()).write.parquet(source_path)
+    source = spark.read.schema(schema).parquet(source_path)
 
     def merge(current: DataFrame) -> DataFrame:
         kept = current.join(source.select(*keys), list(keys), "left_anti")
         return kept.unionByName(source)
 
-    return overwrite_partitions(spark, target_path, schema, partition_by, merge, touched)
+    try:
+        if check_keys:
+            reject_bad_keys(source, keys)
+        touched = _partition_values(source, partition_by)
+        if not touched or table_exists(spark, target_path):
+            return overwrite_partitions(spark, target_path, schema, partition_by, merge, touched)
+        _write_dynamic(source, target_path, partition_by)
+        return len(touched)
+    finally:
+        discard(spark, source_path)

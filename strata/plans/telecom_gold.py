@@ -123,15 +123,22 @@ def build_day_snapshot(cdr_silver: DataFrame, events_silver: DataFrame,
     return customer_snapshots(cdr_day, events_day, at)
 
 
-def silver_inputs(spark: SparkSession, source_dir: str,
-                  as_of: dt.date = silver.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Silver call and event rows derived from the landed tables of a data folder."""
-    return (silver.cdr_silver_rows(silver.load_cdr_landed(spark, source_dir), as_of),
-            silver.event_silver_rows(silver.load_events_landed(spark, source_dir), as_of))
+def silver_inputs(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF,
+                  day: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+    """Silver call and event rows derived from the landed tables of a data folder.
+
+    With ``day`` only that day's rows are read. Copies of a record share its date,
+    so the scan can filter before they are dropped.
+    """
+    calls, events = silver.load_cdr_landed(spark, source_dir), silver.load_events_landed(spark, source_dir)
+    if day is not None:
+        calls = calls.where(F.col("call_date") == day.isoformat())
+        events = events.where(F.col("event_date") == day.isoformat())
+    return silver.cdr_silver_rows(calls, as_of), silver.event_silver_rows(events, as_of)
 
 
 def customer_churn_snapshot(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY,
                             at=DEFAULT_AT) -> DataFrame:
     """The churn-risk and network-health snapshot of one business day."""
-    cdr, events = silver_inputs(spark, source_dir)
+    cdr, events = silver_inputs(spark, source_dir, day=day)
     return build_day_snapshot(cdr, events, day, at)

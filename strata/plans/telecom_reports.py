@@ -80,7 +80,7 @@ def tower_daily_health(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def event_only_customer_rows(cdr_silver: DataFrame, events_silver: DataFrame) -> DataFrame:
     """Per (day, customer) with events but no call that day: event counts."""
-    callers = cdr_silver.select(F.col("call_date").alias("event_date"), "customer_id")
+    callers = cdr_silver.select(F.col("call_date").alias("event_date"), "customer_id").distinct()
     return (events_silver
             .groupBy("event_date", "customer_id")
             .agg(F.count(F.lit(1)).alias("events"),
@@ -251,10 +251,11 @@ def churn_band_counts_rows(snapshots: DataFrame) -> DataFrame:
                  exact_mean("churn_risk_score", 2).alias("avg_churn_risk_score")))
 
 
-def churn_band_counts_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_band_counts_daily(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
+                            last: dt.date = LAST_DAY) -> DataFrame:
     """Customers per churn-risk band and day over the backfilled snapshots."""
     cdr, events = gold.silver_inputs(spark, source_dir)
-    return churn_band_counts_rows(backfill_snapshots(spark, cdr, events))
+    return churn_band_counts_rows(backfill_snapshots(spark, cdr, events, first=first, last=last))
 
 
 def churn_watchlist_rows(snapshots: DataFrame) -> DataFrame:
@@ -265,10 +266,11 @@ def churn_watchlist_rows(snapshots: DataFrame) -> DataFrame:
                     "drop_rate_pct", "network_drops", "critical_events"))
 
 
-def churn_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_watchlist(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
+                    last: dt.date = LAST_DAY) -> DataFrame:
     """Retention watchlist over the backfilled snapshots."""
     cdr, events = gold.silver_inputs(spark, source_dir)
-    return churn_watchlist_rows(backfill_snapshots(spark, cdr, events))
+    return churn_watchlist_rows(backfill_snapshots(spark, cdr, events, first=first, last=last))
 
 
 def churn_trend_rows(snapshots: DataFrame) -> DataFrame:
@@ -288,10 +290,11 @@ def churn_trend_rows(snapshots: DataFrame) -> DataFrame:
         F.round(F.col("churn_risk_score") - previous, 2).alias("score_change"))
 
 
-def churn_score_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_score_trend(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
+                      last: dt.date = LAST_DAY) -> DataFrame:
     """Day-over-day change of every customer's churn-risk score over the backfill."""
     cdr, events = gold.silver_inputs(spark, source_dir)
-    return churn_trend_rows(backfill_snapshots(spark, cdr, events))
+    return churn_trend_rows(backfill_snapshots(spark, cdr, events, first=first, last=last))
 
 
 def outage_call_impact_rows(cdr_silver: DataFrame, events_silver: DataFrame) -> DataFrame:

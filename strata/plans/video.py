@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.nested import flattened_columns
 from strata.functions.numeric import approx_distinct, lenient_bigint, strict_bigint
+from strata.functions.temporal import utc_date
 from strata.operators.dedup import keep_first
 from strata.operators.guards import DataCheckError
-from strata.operators.joins import join_lookup
 from strata.operators.quality import DEFAULT_RULESET, evaluate_rules
 from strata.schemas import ddl
 from strata.sinks.parquet import register_table, save_as_table, write_partitioned
@@ -161,7 +161,7 @@ def dedupe_categories(categories: DataFrame) -> DataFrame:
 
 def join_categories(stats: DataFrame, categories: DataFrame) -> DataFrame:
     """Inner join on ``category_id = id``, keeping both keys and all columns."""
-    joined = join_lookup(stats, categories, stats["category_id"] == categories["id"])
+    joined = stats.join(categories, stats["category_id"] == categories["id"])
     return joined.select(*STATS_TYPED.fieldNames(), *CATEGORY_COLUMNS)
 
 
@@ -180,7 +180,7 @@ def publish_analytics(spark: SparkSession, joined: DataFrame, path: str,
     """
     outcome = evaluate_rules(joined, rules)
     save_as_table(outcome, QUALITY_TABLE, quality_path)
-    save_as_table(joined.repartition("region", "category_id"), ANALYTICS_TABLE, path,
+    save_as_table(joined.hint("rebalance", "region", "category_id"), ANALYTICS_TABLE, path,
                   partition_by=["region", "category_id"])
     published = spark.table(ANALYTICS_TABLE)
     return published.withColumn("region", F.coalesce("region", F.lit(""))).select(*joined.columns)
@@ -236,6 +236,30 @@ def video_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     return popularity_rows(analytics_rows(spark, source_dir))
 
 
+def factor_rows(joined: DataFrame) -> DataFrame:
+    """Per factor and level: videos, their median views, and that median against the one over all videos.
+
+    A video counts once per region and level, with its greatest views there.
+    """
+    seen = joined.where(F.col("views").isNotNull())
+    published = F.try_to_timestamp("publish_time", F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]X"))
+    hour = F.floor(F.pmod(F.unix_seconds(published), F.lit(86400)) / 3600)
+    tags = F.when(F.col("tags") == "[none]", 0).otherwise(F.length("tags") - F.length(F.replace("tags", F.lit("|"))) + 1)
+    levels = {"category": F.col("snippet_title"), "publish_hour": hour, "publish_weekday": F.weekday(utc_date(published)) + 1, "tag_count": tags,
+              "comments_disabled": F.col("comments_disabled"), "ratings_disabled": F.col("ratings_disabled")}
+    factors = F.explode(F.array(*[F.struct(F.lit(k).alias("factor"), c.cast("string").alias("level")) for k, c in levels.items()]))
+    best = (seen.select("region", "video_id", "views", factors.alias("f"))
+            .groupBy("f.factor", "f.level", "region", "video_id").agg(F.max("views").alias("views")))
+    whole = seen.groupBy("region", "video_id").agg(F.max("views").alias("views")).agg(F.median("views")).first()[0]
+    return best.groupBy("factor", "level").agg(F.count("*").alias("videos"), F.median("views").alias("median_views")).withColumn(
+        "lift", F.try_divide("median_views", F.lit(whole).cast("double")))
+
+
+def video_popularity_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which traits of a trending video go with high view counts."""
+    return factor_rows(analytics_rows(spark, source_dir))
+
+
 def top_videos_rows(joined: DataFrame, k: int = TOP_VIDEOS) -> DataFrame:
     """The ``k`` most viewed videos per (region, trending day).
 

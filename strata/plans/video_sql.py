@@ -112,3 +112,20 @@ d AS (SELECT region, video_id, {TRENDING_DAY_SQL} AS day, views FROM typed)
 SELECT region, video_id, min(day) AS first_trending_date, max(day) AS last_trending_date,
   count(DISTINCT day) AS trending_days, max(views) AS peak_views
 FROM d WHERE day IS NOT NULL GROUP BY region, video_id"""
+
+VIDEO_POPULARITY_FACTORS_SQL = f"""WITH {JOINED_CTES},
+timed AS (SELECT *, TRY_CAST(publish_time AS TIMESTAMPTZ) AS moment FROM joined WHERE views IS NOT NULL),
+levels AS (
+  SELECT region, video_id, views, unnest([
+    {{'factor': 'category', 'level': snippet_title}},
+    {{'factor': 'publish_hour', 'level': CAST(extract(hour FROM moment) AS VARCHAR)}},
+    {{'factor': 'publish_weekday', 'level': CAST(extract(isodow FROM moment) AS VARCHAR)}},
+    {{'factor': 'tag_count', 'level': CAST(CASE WHEN tags = '[none]' THEN 0 ELSE length(tags) - length(replace(tags, '|', '')) + 1 END AS VARCHAR)}},
+    {{'factor': 'comments_disabled', 'level': comments_disabled}},
+    {{'factor': 'ratings_disabled', 'level': ratings_disabled}}]) AS f
+  FROM timed
+),
+best AS (SELECT f.factor AS factor, f.level AS level, region, video_id, max(views) AS views FROM levels GROUP BY ALL),
+whole AS (SELECT median(views) AS m FROM (SELECT max(views) AS views FROM timed GROUP BY region, video_id))
+SELECT factor, level, count(*) AS videos, median(views) AS median_views, median(views) / nullif(any_value(m), 0) AS lift
+FROM best, whole GROUP BY factor, level"""

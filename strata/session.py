@@ -8,6 +8,7 @@ the case for local runs and tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -47,6 +48,8 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="strata-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -54,3 +57,9 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unique path for one run's table or staging data."""
     return f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete staging data that the caller wrote under a path from ``work_path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

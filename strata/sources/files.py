@@ -37,11 +37,11 @@ def read_csv_multiline(spark: SparkSession, path: str, schema: StructType,
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with inferred column types (for small lookup extracts).
 
-    A UTF-8 byte-order mark is not part of the first column name, and CRLF line
+    Quotes inside a quoted value are doubled. A UTF-8 byte-order mark is not part of the first column name, and CRLF line
     ends do not leak into the last value.
     """
     return (spark.read.option("header", True).option("inferSchema", True)
-            .option("encoding", "UTF-8").csv(path))
+            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path))
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType,

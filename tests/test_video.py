@@ -30,9 +30,11 @@ def test_matches_reference(spark, sf, duck, job, reference):
     assert_same_rows(job(spark, sf), duck.execute(reference))
 
 
-def test_analytics_rerun_overwrites(spark, sf):
-    first = video.video_analytics(spark, sf).count()
-    assert video.video_analytics(spark, sf).count() == first
+def test_analytics_rerun_overwrites(spark, sf, tmp_path):
+    joined = video.analytics_rows(spark, sf)
+    for _ in range(2):
+        published = video.publish_analytics(spark, joined, f"{tmp_path}/analytics", f"{tmp_path}/quality")
+        assert published.count() == joined.count()
 
 
 def test_distinct_video_estimates(spark, sf):
