@@ -57,13 +57,14 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits in a signed long) of each row's ``text``."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (64 bits in a signed long) of each row's ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             prints = np.array([fingerprint(t.as_py(), words) for t in b.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("text_hash"), pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def signed(x: int) -> int:
@@ -105,19 +106,25 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the smallest ``doc_id`` reachable over links.
+    """Each row's ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``first``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links, and ``first``
+    marks the row that has it; of several, the one with the smallest hash of its text.
+    Rows that repeat both are all marked.
 
     ``docs`` has ``doc_id`` and ``text``; either may be null. Texts without words
     share fingerprint 0 and so form one component. A row without an id belongs to
     the component of its text but never names it, unless all ids there are null.
     """
     prints = staged(fingerprints(docs, words), "fingerprints")
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min(own).alias("lowest")), "distinct-fingerprints")
     roots = connected_components(near_links(distinct, radius))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy(F.col("root").alias("r")).agg(F.min("first_id").alias("component_id"))
-    labels = staged(rooted.join(smallest, F.col("root") == F.col("r")).select("fingerprint", "component_id"), "components")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = rooted.groupBy(F.col("root").alias("r")).agg(F.min("lowest").alias("leader"))
+    labels = staged(rooted.join(smallest, F.col("root") == F.col("r")).select("fingerprint", "leader"), "components")
+    return prints.join(labels, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", F.col("leader.doc_id").alias("component_id"), (own == F.col("leader")).alias("first"))
 
 
 def hex_digits(value: Column) -> Column:
@@ -126,11 +133,18 @@ def hex_digits(value: Column) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each component: the one that ``near_duplicates`` marks as first.
 
-    Rows without an id are kept. Rows that repeat an id which stays all stay.
+    Of rows that repeat both its id and its text, any one stays. Only such rows are
+    shuffled with their texts.
     """
     found = near_duplicates(docs.select("doc_id", "text"), words, radius)
-    extra = staged(found.where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct(), "near-copies")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    return rows.join(extra, F.col("id") == F.col("extra_id"), "left_anti").select("row.*")
+    key = [F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash")]
+    extra = staged(found.where("not first").select(*key).distinct(), "near-copies")
+    repeated = staged(found.where("first").groupBy(*key).count().where("count > 1").drop("count"), "repeated-rows")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("its_id")) & (F.col("hash") == F.col("its_hash"))
+    kept = rows.join(extra, same, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["id", "hash"]))
+    return kept.select("row.*")

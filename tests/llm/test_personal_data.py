@@ -34,7 +34,7 @@ def plain(text):
 
 # Made up for the test: none of these addresses and numbers belongs to anyone.
 ODD = [None, "", "é a.b@c.de, x@y, @z.org u@v.w.x. a@b@c.d", "1.2.3.4.5.6.7.8 300.1.1.1 0001.2.3.255 1.2.3", "4111 1111 1111 1111 and 4111-1111-1111-1112",
-       "12 4111 1111 1111 1111 1111", "+1 (678) 555-5272 +12 +1 555 + 1", "9" * 30_000, "a" * 30_000 + "@", "+" + " " * 5_000 + "1", "@@@@ . @a.b", "1-1-1-1-1-1-1-1-1-1-1-1-1-1"]
+       "12 4111 1111 1111 1111 1111", "+1 (678) 555-5272 +12 +1 555 + 1", "9" * 30_000, "a" * 30_000 + "@", "+" + " " * 5_000 + "1", "9" * 5_000 + "x", "@@@@ . @a.b", "1-1-1-1-1-1-1-1-1-1-1-1-1-1"]
 
 
 def test_checked_spans_match_plain_patterns(spark, folder, small):

@@ -76,8 +76,15 @@ def test_links_within_a_dense_ball_and_along_a_chain(spark):
 
 
 def test_one_copy_stays(spark):
-    rows = [(5, "a b c d", "k"), (3, "a b c d", "k"), (None, "a b c d", "k"), (7, "e f g h", "k"), (7, "e f g h", "k"), (8, None, None)]
+    rows = [(5, "a b c d", "k"), (3, "a b c d", "k"), (None, "a b c d", "k"), (7, "e f g h", "k"), (7, "e f g h", "k"), (8, None, None), (None, "lone text", None)]
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, extra_id string"))
     assert kept.columns == ["doc_id", "text", "extra_id"]
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 7, 7, 8]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect() if r["text"]) == [(0, "lone text"), (3, "a b c d"), (7, "e f g h")]
+    assert kept.count() == 4
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_an_id_with_two_texts_loses_neither_group(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "other words stand here"), (3, "other words stand here")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d"), (2, "other words stand here")]
