@@ -444,3 +444,27 @@ SELECT h.day AS event_date, h.tower_id, count(*) AS customers_hit,
   CAST(coalesce(sum(c.dropped), 0) AS BIGINT) AS dropped_calls
 FROM hit h LEFT JOIN day_calls c ON c.day = h.day AND c.customer_id = h.customer_id
 GROUP BY h.day, h.tower_id"""
+
+CHURN_RISK_FORECAST_SQL = f"""WITH {BACKFILL_CTES},
+customers AS (
+  SELECT customer_id, count(*) AS days, avg(churn_risk_score) AS mean, var_pop(churn_risk_score) AS variance
+  FROM backfill WHERE snapshot_date <= DATE '2024-04-22' GROUP BY customer_id
+),
+week AS (
+  SELECT customer_id, avg(churn_risk_score) AS actual_score FROM backfill
+  WHERE snapshot_date BETWEEN DATE '2024-04-23' AND DATE '2024-04-29' GROUP BY customer_id
+),
+whole AS (
+  SELECT sum(days * mean) / sum(days) AS grand, sum(days * variance) / (sum(days) - count(*)) AS within,
+    count(*) AS n, sum(days) AS total, sum(days * days) AS squares FROM customers
+),
+spread AS (
+  SELECT any_value(grand) AS grand, any_value(within) AS within,
+    greatest(0, (sum(days * (mean - grand) ** 2) - (any_value(n) - 1) * any_value(within))
+      / (any_value(total) - any_value(squares) / any_value(total))) AS between_customers
+  FROM customers, whole
+)
+SELECT c.customer_id,
+  grand + days * between_customers / (days * between_customers + within) * (mean - grand) AS predicted_score,
+  w.actual_score
+FROM customers c CROSS JOIN spread LEFT JOIN week w ON w.customer_id = c.customer_id"""
