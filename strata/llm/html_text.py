@@ -134,6 +134,11 @@ def width(text: str) -> int:
     return len(text) if text.isascii() else sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
+def number(value: str | None, most: int) -> int:
+    """A whole number from an attribute, at most ``most``; 1 if it is missing or isn't one."""
+    return min(int(value[:20]), most) if value and value.isdecimal() else 1
+
+
 def table_lines(table: Element) -> list[str]:
     """A table's rows with cells lined up; a cell is one line, and a spanning cell takes its columns' places."""
     rows: list[list[str]] = []
@@ -148,8 +153,7 @@ def table_lines(table: Element) -> list[str]:
             rows.append([])
             for c in e.children:
                 if isinstance(c, Element) and not c.hidden():
-                    span = c.attributes.get("colspan") or "1"
-                    rows[-1] += [" ".join(render(c).split()), *[""] * (min(int(span), 100) - 1 if span.isdecimal() and int(span) else 0)]
+                    rows[-1] += [" ".join(render(c).split()), *[""] * (number(c.attributes.get("colspan"), 100) - 1)]
                 elif isinstance(c, str) and c.strip():
                     captions.append(" ".join(c.split()))
         elif e.tag in ("table", "thead", "tbody", "tfoot") and (e is table or e.tag != "table"):
@@ -213,8 +217,7 @@ def render(root: Element) -> str:
 
         stack.append(leave)
         if e.tag in ("ul", "ol"):
-            start = e.attributes.get("start") or "1"
-            lists.append([e.tag, int(start) if start.isdecimal() else 1])
+            lists.append([e.tag, number(e.attributes.get("start"), 10**9)])
             page.indent += "  " * (len(lists) > 1)
         elif e.tag == "li":
             kind = lists[-1] if lists else ["ul", 1]

@@ -57,14 +57,18 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS) -> TextModel:
-    """Fit the trigram model on up to ``rows`` rows of each language, those with the smallest hash of their text."""
-    known = labelled.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(F.col(language).alias("language"), F.col(text).alias("text"))
+    """Fit the trigram model on about ``rows`` rows of each language, those with the smallest hash of all their columns.
+
+    Copies of a text under different ids are drawn one by one, so a large group of them doesn't swell the sample.
+    """
+    known = labelled.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(
+        F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(*[labelled[c] for c in labelled.columns]).alias("place"))
     counts = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
     if not counts:
         return TextModel([], np.zeros((1 << TABLE_BITS, 0), np.float32))
     # The share of the hash range that is expected to hold that many rows.
     ends = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(int(min(1.0, rows / n) * (2**63 - 1025))))])
-    sample = known.where(F.xxhash64("text").bitwiseAND(F.lit(2**63 - 1)) <= ends[F.col("language")])
+    sample = known.where(F.col("place").bitwiseAND(F.lit(2**63 - 1)) <= ends[F.col("language")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

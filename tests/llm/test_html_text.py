@@ -12,7 +12,7 @@ from strata.llm import html_text, queries
     ("<ul><li>a<li>b<ol start=3><li>c<li><p>d</p></ol><li></ul>e", "- a\n- b\n  3. c\n\n  4. d\n\ne"),
     ("<table><tr><th>name<th>n<tr><td>long name<td>1<tr><td colspan=2>all</table>", "name       n\nlong name  1\nall"),
     ("<table><tr><td>漢字</td><td>x</td></tr><tr><td>abc</td><td>y</td></tr></table>", "漢字  x\nabc   y"),
-    ("a<br>b<br><br>c", "a\nb\n\nc"), ("<pre>x\n  y\tz</pre>w", "x\n  y     z\n\nw"),
+    ("<ol start=" + "9" * 5000 + "><li>a</ol>", "1000000000. a"), ("a<br>b<br><br>c", "a\nb\n\nc"), ("<pre>x\n  y\tz</pre>w", "x\n  y     z\n\nw"),
     ("<p>a</b></i></table>b", "ab"), ("<dl><dt>t<dd>d</dl>", "t\n  d"), ("x<img alt='a picture'>y", "xa picturey"),
 ])
 def test_layout(html, text):
