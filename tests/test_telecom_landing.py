@@ -25,10 +25,10 @@ def _write(folder: str, name: str, text: str) -> None:
 
 
 def test_archives_match_reference(spark, sf, duck):
-    assert_same_rows(telecom_landing.cdr_archive_by_month(spark, sf),
-                     duck.execute(telecom_sql.CDR_ARCHIVE_BY_MONTH_SQL))
-    assert_same_rows(telecom_landing.events_archive_by_month(spark, sf),
-                     duck.execute(telecom_sql.EVENTS_ARCHIVE_BY_MONTH_SQL))
+    for table, schema, reference in (("call_records", schemas.CDR_LANDED, telecom_sql.CDR_ARCHIVE_BY_MONTH_SQL),
+                                     ("network_events", schemas.EVENT_LANDED, telecom_sql.EVENTS_ARCHIVE_BY_MONTH_SQL)):
+        rows = telecom_landing.with_file_lineage(spark.read.parquet(f"{sf}/{table}.parquet"))
+        assert_same_rows(telecom_landing.archive_landed(spark, rows, schema), duck.execute(reference))
 
 
 def test_archiving_a_day_again_replaces_only_that_day(spark, sf):
