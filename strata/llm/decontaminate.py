@@ -182,7 +182,7 @@ def lookup(automaton: Broadcast) -> Callable[..., Column]:
             known = [] if hits is None else hits
             for a, b in zip(known[::2], known[1::2]):
                 hit[a:b] = True
-            rows.append((len(words), spans(hit), sorted({*([] if items is None else items), *(str(automaton.value.ids[i]) for i in new)})))
+            rows.append((len(words), spans(hit), sorted({*([] if items is None else items), *(str(k) for i in new if (k := automaton.value.ids[i]) is not None)})))
         return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
 
     return look.asNondeterministic()  # else a filter on its result runs it a second time
@@ -195,10 +195,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most
     whole. Returns ``row`` (all columns of ``docs``) and ``leaks``: ``n_words``,
     ``hits`` (word positions of the hit spans: start, end, start, ...) and
     ``items``, the ids of the items whose windows occur, as strings. Null has no
-    words. Items without words or without an id never occur.
+    words. Items without words never occur; those without an id are found, but not named.
     """
     found = docs.select(F.struct("*").alias("row"), F.lit(None).cast(LEAKS).alias("leaks"))
-    for automaton in automata(benchmark.where("item_id is not null"), window, most_words):
+    for automaton in automata(benchmark, window, most_words):
         look = lookup(docs.sparkSession.sparkContext.broadcast(automaton))
         found = found.select("row", look(F.col("row.text"), F.col("leaks")).alias("leaks"))
     return found

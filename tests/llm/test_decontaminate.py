@@ -64,4 +64,6 @@ def test_passages_are_cut_and_mostly_leaked_documents_go(spark):
     got = {r["doc_id"]: r for r in kept.collect()}
     assert sorted(got) == [1, 3, 4] and got[3]["text"] == rest and got[3]["n_chars"] == 9
     assert "Two" not in got[1]["text"] and got[1]["text"].count("clean words") == 2 and got[1]["n_chars"] == len(got[1]["text"])
+    unnamed = decontaminate.find_leaks(spark.createDataFrame([(2, item)], "doc_id long, text string"), spark.createDataFrame([(None, item)], ITEMS)).first()["leaks"]
+    assert list(unnamed["hits"]) == [0, 11] and unnamed["items"] == []
     assert decontaminate.remove_leaks(kept.limit(0), spark.createDataFrame([], ITEMS)).count() == 0
