@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from strata.operators.guards import reject_bad_keys
 from strata.session import discard, work_path
+from strata.sinks.parquet import register_table, table_location
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -115,3 +116,20 @@ def upsert_partitioned(spark: SparkSession, source: DataFrame, target_path: str,
         return len(touched)
     finally:
         discard(spark, source_path)
+
+
+def upsert_table(spark: SparkSession, source: DataFrame, name: str, path: str,
+                 schema: StructType, keys: Sequence[str], partition_by: Sequence[str]) -> int:
+    """Merge ``source`` into the catalog table ``name`` as ``upsert_partitioned`` does.
+
+    A table that exists keeps its location; else one is defined over ``path`` once it
+    holds rows. Returns the number of partitions written.
+    """
+    location = table_location(spark, name)
+    written = upsert_partitioned(spark, source, location or path, schema, keys, partition_by)
+    if location:
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+    elif written:
+        register_table(spark, name, path)
+    return written

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions.numeric import approx_distinct
 from strata.operators.guards import DataCheckError
-from strata.operators.upsert import upsert_partitioned
+from strata.operators.upsert import upsert_partitioned, upsert_table
 from strata.plans import orders, telecom_daily, telecom_runs, telecom_silver
+from strata.sinks.parquet import register_table, save_as_table
 from strata.sources.files import read_csv_inferred
 from strata.sources.jdbc import hex_ranges
 from strata.streaming import bronze
@@ -124,6 +125,35 @@ def test_upsert_laws(spark, tmp_path):
     assert put() == changed
 
 
+def test_upsert_into_a_catalog_table(spark, tmp_path):
+    schema, (a, b, c) = schemas.ddl("id string, day date, value int"), MARCH
+
+    def put(folder: str, *rows) -> set:
+        upsert_table(spark, spark.createDataFrame(list(rows), schema), "upserted", f"{tmp_path}/{folder}", schema, ["id", "day"], ["day"])
+        return {tuple(r) for r in spark.table("upserted").select("id", "day", "value").collect()} if spark.catalog.tableExists("upserted") else set()
+
+    spark.sql("DROP TABLE IF EXISTS upserted")
+    assert put("one") == set()
+    assert put("one", ("x", a, 1), ("x", b, 2)) == {("x", a, 1), ("x", b, 2)}
+    # The table stays where it is, and a new day can be seen at once.
+    assert put("two", ("x", b, 3), ("x", c, 4)) == {("x", a, 1), ("x", b, 3), ("x", c, 4)}
+    assert not (tmp_path / "two").exists()
+
+
+def test_a_table_that_owns_its_files_is_not_replaced(spark, tmp_path):
+    rows = spark.range(3)
+    rows.write.parquet(f"{tmp_path}/rows")
+    rows.createOrReplaceTempView("three_rows")
+    spark.sql("CREATE TABLE IF NOT EXISTS owned USING parquet AS SELECT * FROM three_rows")
+    try:
+        for redefine in (lambda: register_table(spark, "owned", f"{tmp_path}/rows", partitioned=False), lambda: save_as_table(rows, "owned", f"{tmp_path}/new")):
+            with pytest.raises(ValueError, match="managed"):
+                redefine()
+        assert spark.table("owned").count() == 3
+    finally:
+        spark.sql("DROP TABLE owned")
+
+
 def test_doubled_quotes_are_read_as_one(spark, tmp_path):
     (tmp_path / "t.csv").write_text('name,n\n"a ""b"" c",1\n" padded ",2\n')
     assert [tuple(r) for r in read_csv_inferred(spark, f"{tmp_path}/t.csv").orderBy("n").collect()] == [('a "b" c', 1), (" padded ", 2)]
