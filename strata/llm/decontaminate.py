@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ AUTOMATON_WORDS = 1_000_000
 #: A document with a larger share of hit words is dropped as a whole.
 MAX_COVERAGE = 0.5
 
-LEAKS = "struct<n_words: int, hits: array<int>, items: array<string>>"
+LEAKS = "struct<n_words: int, hits: array<int>, items: array<string>, cleaned: string>"
 
 # Lower-cases A-Z and turns every ASCII character but digits and letters into a space.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -171,35 +171,41 @@ def cut(text: str, hits: list[int]) -> str:
     return b" ".join([*kept, data[at:].lstrip()]).decode().strip()
 
 
-def lookup(automaton: Broadcast) -> Callable[..., Column]:
-    """A column function of the text and the leaks found so far that adds those of ``automaton``."""
-    @F.pandas_udf(LEAKS)
-    def look(texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
+def lookup(automaton: Broadcast, cut_below: float | None = None) -> Callable[..., Column]:
+    """A column function of the text and the leaks found so far that adds those of ``automaton``.
+
+    ``cleaned`` is the text without its hits where at most the share ``cut_below`` of the words is hit, else null.
+    """
+    @F.arrow_udf(LEAKS)
+    def look(texts: pa.Array, before: pa.Array) -> pa.Array:
         rows = []
-        for t, hits, items in zip(texts, before["hits"], before["items"]):
-            words = words_of(t)
+        for t, known in zip(texts, before):
+            text, known = t.as_py(), known.as_py() or {"hits": [], "items": []}
+            words = words_of(text)
             hit, new = automaton.value.match(words)
-            known = [] if hits is None else hits
-            for a, b in zip(known[::2], known[1::2]):
+            for a, b in zip(known["hits"][::2], known["hits"][1::2]):
                 hit[a:b] = True
-            rows.append((len(words), spans(hit), sorted({*([] if items is None else items), *(str(k) for i in new if (k := automaton.value.ids[i]) is not None)})))
-        return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
+            hits, names = spans(hit), (automaton.value.ids[i] for i in new)
+            rows.append({"n_words": len(words), "hits": hits, "items": sorted({*known["items"], *(str(k) for k in names if k is not None)}),
+                         "cleaned": cut(text, hits) if hits and cut_below is not None and hit.sum() <= cut_below * len(words) else None})
+        return pa.array(rows, pa.struct([("n_words", pa.int32()), ("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string())), ("cleaned", pa.string())]))
 
     return look.asNondeterministic()  # else a filter on its result runs it a second time
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most_words: int = AUTOMATON_WORDS) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most_words: int = AUTOMATON_WORDS, *, cut_below: float | None = None) -> DataFrame:
     """Look for the benchmark's windows in every ``text`` of ``docs``.
 
     A window is ``window`` consecutive words of an item, or a shorter item as a
     whole. Returns ``row`` (all columns of ``docs``) and ``leaks``: ``n_words``,
-    ``hits`` (word positions of the hit spans: start, end, start, ...) and
-    ``items``, the ids of the items whose windows occur, as strings. Null has no
+    ``hits`` (word positions of the hit spans: start, end, start, ...),
+    ``items``, the ids of the items whose windows occur, as strings, and ``cleaned``: the text
+    without its hits, if there are any and they are at most the share ``cut_below`` of its words. Null has no
     words. Items without words never occur; those without an id are found, but not named.
     """
     found = docs.select(F.struct("*").alias("row"), F.lit(None).cast(LEAKS).alias("leaks"))
     for automaton in automata(benchmark, window, most_words):
-        look = lookup(docs.sparkSession.sparkContext.broadcast(automaton))
+        look = lookup(docs.sparkSession.sparkContext.broadcast(automaton), cut_below)
         found = found.select("row", look(F.col("row.text"), F.col("leaks")).alias("leaks"))
     return found
 
@@ -217,12 +223,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_coverage: float = MA
     document of which more than ``max_coverage`` is hit goes as a whole. All
     others stay as they are.
     """
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else cut(t, list(h)) for t, h in zip(texts, hits)], dtype=object)
-
-    found = find_leaks(docs, benchmark, window).withColumn("n_hit", hit_words()).where(F.col("n_hit") <= max_coverage * F.col("leaks.n_words"))
-    leaky = F.when(F.col("n_hit") > 0, F.col("row.text"))
-    cleaned = found.select("row", clean(leaky, F.col("leaks.hits")).alias("cleaned"))
+    found = find_leaks(docs, benchmark, window, cut_below=max_coverage).where(hit_words() <= max_coverage * F.col("leaks.n_words"))
+    cleaned = found.select("row", F.col("leaks.cleaned").alias("cleaned"))
     changed = {"text": F.coalesce("cleaned", "row.text"), "n_chars": F.coalesce(F.length("cleaned").cast("long"), F.col("row.n_chars")) if "n_chars" in docs.columns else None}
     return cleaned.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])

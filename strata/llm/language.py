@@ -13,7 +13,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +88,8 @@ def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lan
 
 def text_evidence(model: TextModel, text: Column) -> Column:
     """An array with each language's log-likelihood of the text, relative to the best; null if it has no words."""
-    @F.pandas_udf("array<double>")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def score(texts: pa.Array) -> pa.Array:
         def one(t: str | None) -> list[float] | None:
             grams = trigrams(t or "")
             if not len(grams) or not model.languages:
@@ -99,7 +98,7 @@ def text_evidence(model: TextModel, text: Column) -> Column:
             for k in range(0, len(grams), 1 << 16):
                 total += model.weights[grams[k:k + (1 << 16)]].sum(axis=0, dtype=np.float64)
             return ((total - total.max()) / REDUNDANCY).tolist()
-        return texts.map(one)
+        return pa.array([one(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     return score.asNondeterministic()(text)  # else a filter on its result runs it a second time
 
