@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +56,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.language: str | None = None  # declared by the page's html tag
 
     def _end(self, tags: set[str], until: set[str]) -> None:
         """Close the outermost open element of ``tags`` that stands inside the nearest of ``until``."""
@@ -69,6 +70,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "html" and self.language is None:
+            self.language = dict(attrs).get("lang")
         if tag in _ENDS_P:
             self._end({"p"}, {"table", "td", "th", "li", "div", "body"})
         if tag in IMPLIED:
@@ -231,14 +234,28 @@ def render(root: Element) -> str:
     return "\n".join(page.lines).strip("\n")
 
 
-def visible_text(html: str | None) -> str:
-    """The text of a page; null and empty pages have none."""
+def read_page(html: str | None) -> tuple[str, str | None]:
+    """The visible text of a page and the language it declares; null and empty pages have no text."""
     if not html:
-        return ""
+        return "", None
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return render(builder.root)
+    return render(builder.root), builder.language
+
+
+def visible_text(html: str | None) -> str:
+    """The text of a page; null and empty pages have none."""
+    return read_page(html)[0]
+
+
+def text_and_language(html: Column) -> Column:
+    """A struct of a page's visible ``text`` and the ``language`` that its html tag declares, null if it doesn't."""
+    @F.pandas_udf("text string, language string")
+    def run(sources: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([read_page(s) for s in sources], columns=["text", "language"], dtype=object)
+
+    return run(html)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

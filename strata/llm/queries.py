@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, html_text, language, lattice, metric_tree, mixing, personal_data, sharding, simhash, warc
+from strata.llm.columns import staged
 from strata.tables import read_table
 
 SHARDS = 40
@@ -63,11 +64,15 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return metric_tree.top_products(whole, whole.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
 
 
-def document_language(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Language of each document from its text, its declared language and its source."""
-    docs = read_table(spark, source_dir, "documents")
-    found = language.identify(docs, language.fit_text_model(docs), F.col("text"), F.col("lang"), F.col("source"))
-    return found.select("doc_id", "language_id.*")
+def page_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of each page from its text, the language it declares, its address and its host.
+
+    The text model is fitted on the labelled documents, so what pages declare is evidence of its own.
+    """
+    pages = read_table(spark, source_dir, "pages").select("page_id", language.address_host(F.col("url")).alias("host"), html_text.text_and_language(F.col("html")).alias("page"))
+    model = language.fit_text_model(read_table(spark, source_dir, "documents"))
+    found = language.identify(staged(pages, "page-texts"), model, F.col("page.text"), F.col("page.language"), F.col("host"))
+    return found.select("page_id", "language_id.*")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

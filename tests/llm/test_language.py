@@ -31,8 +31,22 @@ def test_evidence_is_fused(spark, small):
     assert got[None, "https://news.example.org/2"]["language"] == "de"
 
 
+def test_pages_use_markup_address_and_host(spark, folder, small):
+    given = spark.read.parquet(f"{small}/pages.parquet").collect()
+    found = {r["page_id"]: r for r in queries.page_language(spark, small).collect()}
+    assert found.keys() == {r["page_id"] for r in given}
+    assert sum(f'<html lang="{found[r["page_id"]]["language"]}">' in r["html"] for r in given) >= 0.95 * len(given)
+    # Made-up pages: the text of the first three says nothing, so only the other evidence can settle them.
+    pages = [(1, "https://a.example.org/", "<!-- <html lang=de> --><html lang=fr-CA><p>1"), (2, "https://www.example.de/x", "<p>1"), (3, "https://news.example.org/2", "<p>1"), (4, None, None)]
+    pages += [(i, "https://news.example.org/1", "<p>der die und ist nicht mit") for i in range(10, 70)]
+    docs = [tuple(r) for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars").collect()]
+    got = {r["page_id"]: r["language"] for r in queries.page_language(spark, folder(("pages", pages, "page_id long, url string, html string"), ("documents", docs, DOCUMENTS))).collect()}
+    assert len(got) == len(pages) and (got[1], got[2], got[3]) == ("fr", "de", "de")
+
+
 def test_no_documents(spark, folder):
-    assert queries.document_language(spark, folder(("documents", [], DOCUMENTS))).count() == 0
+    none = folder(("documents", [], DOCUMENTS), ("pages", [(1, None, "<p>a")], "page_id long, url string, html string"))
+    assert [tuple(r) for r in queries.page_language(spark, none).collect()] == [(1, None, 0.0, False)]
     unlabelled = spark.createDataFrame([(1, "abc def", None, None, 1)], DOCUMENTS)
     found = language.identify(unlabelled, language.fit_text_model(unlabelled), F.col("text"), F.col("lang"), F.col("source")).first()
     assert not found["language_id"]["accepted"]
