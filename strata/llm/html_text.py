@@ -22,6 +22,8 @@ HIDDEN = frozenset("head script style template noscript iframe object svg math c
 #: Blocks with an empty line before and after.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr form fieldset".split())
 BLOCKS = SPACED | frozenset("html body div section article header footer nav main aside address li dt dd tr caption figcaption details summary legend center".split())
+#: Start tags that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A start tag ends these open elements, unless one of the second group stands between.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -72,6 +74,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html" and self.language is None:
             self.language = dict(attrs).get("lang")
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in _ENDS_P:
             self._end({"p"}, {"table", "td", "th", "li", "div", "body"})
         if tag in IMPLIED:
@@ -95,6 +99,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
