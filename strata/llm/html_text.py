@@ -31,6 +31,8 @@ IMPLIED = {
     "tbody": ({"tr", "td", "th", "thead", "tbody", "caption"}, {"table"}), "tfoot": ({"tr", "td", "th", "thead", "tbody"}, {"table"}), "thead": ({"caption"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
+#: Elements of formulas and drawings whose content is HTML again.
+HTML_INSIDE = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
 #: Tables inside this many others are shown as plain blocks.
 DEEPEST_TABLE = 20
 _ENDS_P = SPACED | frozenset("div section article header footer nav main aside address details li dt dd".split())
@@ -71,6 +73,11 @@ class TreeBuilder(HTMLParser):
                 del self.open[i:]
                 return
 
+    def _drawing(self) -> str | None:
+        """``svg`` or ``math`` if the next tag stands in one, not in HTML."""
+        nearest = next((e.tag for e in reversed(self.open) if e.tag in HTML_INSIDE or e.tag in ("svg", "math")), None)
+        return nearest if nearest in ("svg", "math") else None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html" and self.language is None:
             self.language = dict(attrs).get("lang")
@@ -88,7 +95,11 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only formulas, drawings and what stands in them can end so; for other tags the slash says nothing."""
+        ends = tag not in VOID and (tag in ("svg", "math") or self._drawing() is not None)
         self.handle_starttag(tag, attrs)
+        if ends:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):

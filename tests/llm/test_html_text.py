@@ -15,6 +15,7 @@ from strata.llm import html_text, queries
     ("<ol start=" + "9" * 5000 + "><li>a</ol>", "1000000000. a"), ("a<br>b<br><br>c", "a\nb\n\nc"), ("<pre>x\n  y\tz</pre>w", "x\n  y     z\n\nw"),
     ("<p>a</b></i></table>b", "ab"), ("<dl><dt>t<dd>d</dl>", "t\n  d"), ("x<img alt='a picture'>y", "xa picturey"),
     ("<head><title>t</title><p>text", "text"), ("<html><head>\n<meta charset=utf-8><noscript><img alt=i></noscript><script>s</script>\ntext<p>more", "text\n\nmore"),
+    ("<div><svg/><p>text</p></div>", "text"), ("a<math/>b<svg><defs/><title/><g><path d=''/></g></svg>c<div hidden/>d</div>e", "abce"),
 ])
 def test_layout(html, text):
     assert html_text.visible_text(html) == text
