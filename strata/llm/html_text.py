@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -18,10 +19,16 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown.
-HIDDEN = frozenset("head script style template noscript iframe object svg math canvas audio video datalist select textarea title".split())
+HIDDEN = frozenset("head script style template noscript iframe object canvas audio video datalist title".split())
 #: Blocks with an empty line before and after.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr form fieldset".split())
-BLOCKS = SPACED | frozenset("html body div section article header footer nav main aside address li dt dd tr caption figcaption details summary legend center".split())
+BLOCKS = SPACED | frozenset("html body div section article header footer nav main aside address li dt dd tr caption figcaption details summary legend center option optgroup textarea text foreignobject mtr".split())
+#: Elements that are never shown inside a drawing or a formula.
+UNDRAWN = {"desc": "svg", "defs": "svg", "symbol": "svg", "metadata": "svg", "annotation": "math", "annotation-xml": "math", "mphantom": "math"}
+#: Parts of formulas whose children stand apart, as the two halves of a fraction do.
+APART = frozenset("mfrac mroot munder mover munderover mtr".split())
+#: Elements that keep their line breaks and spaces.
+VERBATIM = ("pre", "textarea")
 #: Start tags that can stand in a head; any other one ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A start tag ends these open elements, unless one of the second group stands between.
@@ -29,7 +36,7 @@ IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"tr", "td", "th", "thead", "tbody", "caption"}, {"table"}), "tfoot": ({"tr", "td", "th", "thead", "tbody"}, {"table"}), "thead": ({"caption"}, {"table"}),
-    "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
+    "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, set()),
 }
 #: Elements of formulas and drawings whose content is HTML again.
 HTML_INSIDE = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
@@ -50,12 +57,14 @@ class Element:
 
     def hidden(self) -> bool:
         a = self.attributes
-        return self.tag in HIDDEN or bool(a) and ("hidden" in a or a.get("aria-hidden") == "true" or bool(_HIDDEN_STYLE.search(a.get("style") or "")))
+        return self.tag in HIDDEN or bool(a) and ("hidden" in a or bool(_HIDDEN_STYLE.search(a.get("style") or "")))
 
 
 class TreeBuilder(HTMLParser):
     """Builds the tree; an end tag closes all that is open inside its element."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")  # tags in them are text
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
@@ -90,6 +99,8 @@ class TreeBuilder(HTMLParser):
         if tag == "table" and sum(e.tag == "table" for e in self.open) >= DEEPEST_TABLE:
             tag = "div"
         element = Element(tag, dict(attrs))
+        if tag in UNDRAWN and self._drawing() == UNDRAWN[tag]:
+            element.attributes["hidden"] = None
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -112,8 +123,15 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self.open.pop()
+        if self.cdata_elem == "textarea":
+            data = unescape(data.replace("\r\n", "\n").removeprefix("\n"))
         self.open[-1].children.append(data)
 
+    def close(self) -> None:
+        super().close()
+        if self.cdata_elem == "textarea":  # without an end tag it holds the rest of the page
+            self.handle_data(self.rawdata)
+
 
 class Page:
     """Lines of text under way."""
@@ -190,7 +208,7 @@ def render(root: Element) -> str:
     # Each entry is an element or string to enter, or a function to call on leaving one. No recursion: pages can nest deeply.
     stack: list = list(reversed(root.children))
     lists: list[list] = []
-    verbatim = 1 if root.tag == "pre" else 0
+    verbatim = 1 if root.tag in VERBATIM else 0
     while stack:
         e = stack.pop()
         if isinstance(e, str):
@@ -232,7 +250,7 @@ def render(root: Element) -> str:
                 lists.pop()
             elif e.tag == "li":
                 page.marker = ""
-            verbatim -= e.tag == "pre"
+            verbatim -= e.tag in VERBATIM
             page.indent = indent
 
         stack.append(leave)
@@ -245,8 +263,13 @@ def render(root: Element) -> str:
             kind[1] += 1
         elif e.tag in ("dd", "blockquote"):
             page.indent += "  "
-        verbatim += e.tag == "pre"
-        stack += reversed(e.children)
+        verbatim += e.tag in VERBATIM
+        children = e.children
+        if e.tag in ("option", "optgroup") and (label := e.attributes.get("label")):
+            children = [label] if e.tag == "option" else [label, *children]
+        elif e.tag in APART:
+            children = [x for c in children for x in (" ", c, " ")]
+        stack += reversed(children)
     page.end_line()
     return "\n".join(page.lines).strip("\n")
 

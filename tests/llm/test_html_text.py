@@ -16,6 +16,10 @@ from strata.llm import html_text, queries
     ("<p>a</b></i></table>b", "ab"), ("<dl><dt>t<dd>d</dl>", "t\n  d"), ("x<img alt='a picture'>y", "xa picturey"),
     ("<head><title>t</title><p>text", "text"), ("<html><head>\n<meta charset=utf-8><noscript><img alt=i></noscript><script>s</script>\ntext<p>more", "text\n\nmore"),
     ("<div><svg/><p>text</p></div>", "text"), ("a<math/>b<svg><defs/><title/><g><path d=''/></g></svg>c<div hidden/>d</div>e", "abce"),
+    ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>x=\\frac12</annotation></semantics></math>", "x= 1 2"),
+    ("<svg><title>t</title><desc>d</desc><defs><text>e</text></defs><text>May</text><text>June</text></svg><desc>shown</desc>", "May\nJune\nshown"),
+    ("Size <select><optgroup label=Small><option>S<option label=M>m<optgroup label=Large><option>L</select>", "Size\nSmall\nS\nM\nLarge\nL"),
+    ("<textarea>\n a &lt;\n<b>b</b></textarea>c<span aria-hidden=true>d</span>", " a <\n<b>b</b>\ncd"), ("<textarea>a<p>b", "a<p>b"),
 ])
 def test_layout(html, text):
     assert html_text.visible_text(html) == text
