@@ -178,24 +178,34 @@ def number(value: str | None, most: int) -> int:
 
 
 def table_lines(table: Element) -> list[str]:
-    """A table's rows with cells lined up; a cell is one line, and a spanning cell takes its columns' places."""
+    """A table's rows with cells lined up; a cell is one line, and a spanning cell takes the places of its columns and rows."""
     rows: list[list[str]] = []
     captions: list[str] = []
-    stack: list[Element | str] = [table]
+    taken: dict[int, int] = {}  # for each column, the first row that no cell from above reaches
+    stack: list[Element | str | None] = [table]
     while stack:
         e = stack.pop()
-        if isinstance(e, str) or e.hidden():
+        if e is None:  # cells end with their group of rows
+            taken.clear()
+        elif isinstance(e, str) or e.hidden():
             if isinstance(e, str) and e.strip():
                 captions.append(_SPACES.sub(" ", e).strip())
         elif e.tag == "tr":
-            rows.append([])
+            row: list[str] = []
             for c in e.children:
                 if isinstance(c, Element) and not c.hidden():
-                    rows[-1] += [" ".join(render(c).split()), *[""] * (number(c.attributes.get("colspan"), 100) - 1)]
+                    while taken.get(len(row), 0) > len(rows):
+                        row.append("")
+                    cells = [" ".join(render(c).split()), *[""] * (number(c.attributes.get("colspan"), 100) - 1)]
+                    if (down := number(c.attributes.get("rowspan"), 65534) or 65534) > 1:  # 0 stands for all rows of the group
+                        for i in range(len(row), len(row) + len(cells)):
+                            taken[i] = max(taken.get(i, 0), len(rows) + down)
+                    row += cells
                 elif isinstance(c, str) and c.strip():
                     captions.append(" ".join(c.split()))
+            rows.append(row)
         elif e.tag in ("table", "thead", "tbody", "tfoot") and (e is table or e.tag != "table"):
-            stack += reversed(e.children)
+            stack += [None, *reversed(e.children), None]
         else:
             captions += filter(None, render(e).split("\n"))
     widths = [max(width(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]

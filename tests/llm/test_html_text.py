@@ -20,6 +20,8 @@ from strata.llm import html_text, queries
     ("<svg><title>t</title><desc>d</desc><defs><text>e</text></defs><text>May</text><text>June</text></svg><desc>shown</desc>", "May\nJune\nshown"),
     ("Size <select><optgroup label=Small><option>S<option label=M>m<optgroup label=Large><option>L</select>", "Size\nSmall\nS\nM\nLarge\nL"),
     ("<textarea>\n a &lt;\n<b>b</b></textarea>c<span aria-hidden=true>d</span>", " a <\n<b>b</b>\ncd"), ("<textarea>a<p>b", "a<p>b"),
+    ("<table><tr><th>k<th>n<th>v<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f</table>", "k  n  v\na  b  c\n   d  e\nf"),
+    ("<table><thead><tr><th rowspan=0 colspan=2>a<th>b<tr><th>c</thead><tr><td>d<td>e<td>f</table>", "a     b\n      c\nd  e  f"),
 ])
 def test_layout(html, text):
     assert html_text.visible_text(html) == text
