@@ -83,9 +83,11 @@ def search(root: Page, query: np.ndarray, query_id: int, k: int, floor: float =
             for i in np.flatnonzero(scores >= least):
                 if page.ids[i] != query_id:
                     entry = (float(scores[i]), -int(page.ids[i]))
+                    if len(best) == k and entry <= best[0] or entry in best:  # a repeated row takes one place
+                        continue
                     if len(best) < k:
                         heapq.heappush(best, entry)
-                    elif entry > best[0]:
+                    else:
                         heapq.heapreplace(best, entry)
             continue
         for child in page.children:

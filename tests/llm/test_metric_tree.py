@@ -32,6 +32,13 @@ def test_results_match_all_products(spark, folder, small, monkeypatch):
     assert {tuple(r) for r in queries.nearest_vectors(spark, small).collect()} == plain(given)
 
 
+def test_repeated_rows_take_one_place(spark, folder):
+    rng = random.Random(5)
+    rows = [(i, [float(rng.randrange(-9, 9)) for _ in range(4)], 0) for i in range(160)]
+    got = queries.nearest_vectors(spark, folder(("embeddings", [r for r in rows for _ in range(6)], SCHEMA))).collect()
+    assert {tuple(r) for r in got} == plain(rows) and len(got) == 4 * 5
+
+
 def test_few_vectors_and_blocks_of_queries(spark):
     table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(3)] + [(7, [1.0]), (8, []), (9, [])], "vec_id long, vector array<double>")
     for block in (1, 100):
