@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, html_text, language, lattice, metric_tree, mixing, personal_data, sharding, simhash, warc
+from strata.llm import decontaminate, html_text, language, lattice, manifest, metric_tree, mixing, personal_data, sharding, simhash, token_files, warc
 from strata.llm.columns import staged
 from strata.tables import read_table
 
@@ -109,3 +109,26 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """All visible text of each page, laid out as a reader sees it."""
     return html_text.extract_text(read_table(spark, source_dir, "pages"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compressed files, read them back, and tell where each document starts.
+
+    ``tokenizer`` is a file of the tokenizers library; by default the byte-level one in the folder ``TOKENIZER_DIR``.
+    """
+    path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    files = token_files.write_tokens(read_table(spark, source_dir, "documents"), path.read_bytes())
+    return token_files.read_tokens(spark, files).select("doc_id", "start", "n_tokens", token_files.ids_checksum(F.col("ids")).alias("ids_crc32"))
+
+
+def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prove each document against the manifest of all; half of them are presented without their line breaks.
+
+    That half, chosen by the checksum of the id, shows that a changed text doesn't lead to the root.
+    """
+    docs = read_table(spark, source_dir, "documents")
+    fields = {name: F.col(name) for name in manifest.FIELDS}
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.leaf_digest(*fields.values()).alias("leaf"), manifest.leaf_digest(*(fields | {"text": changed}).values()).alias("presented"))
+    found = manifest.document_proofs(leaves).withColumn("folded_root", manifest.fold(F.col("presented"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
