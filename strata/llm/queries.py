@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, html_text, language, lattice, manifest, metric_tree, mixing, personal_data, sharding, simhash, token_files, warc
+from strata.llm import decontaminate, hard_negatives, html_text, language, lattice, manifest, metric_tree, mixing, personal_data, sharding, simhash, token_files, warc
 from strata.llm.columns import staged
 from strata.tables import read_table
 
@@ -64,6 +64,17 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return metric_tree.top_products(whole, whole.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
 
 
+def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives among the embeddings, in steps of 1/256, for every ``QUERY_STEP``-th id.
+
+    Every seventh id counts as its neighbouring class, so that the classes overlap and close rows can be negatives.
+    """
+    rows = read_table(spark, source_dir, "embeddings").where(metric_tree.usable(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = rows.select("vec_id", label.alias("label"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return hard_negatives.mine(whole, whole.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
 def page_language(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of each page from its text, the language it declares, its address and its host.
 
