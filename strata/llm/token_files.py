@@ -10,7 +10,9 @@ A passage is cut into ids word by word, and a worker remembers the ids of words
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,6 +48,7 @@ class Encoder:
     """Token ids of texts, as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every task has its own process
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         split = self.tokenizer.pre_tokenizer
         self.by_word = isinstance(split, ByteLevel) and not split.add_prefix_space and self.tokenizer.normalizer is None
@@ -54,13 +57,14 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [WORD.findall(t) if self.by_word else [t] for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
+        ids = [list(map(self.known.get, w)) for w in words]
+        new = list({w for ws, held in zip(words, ids) if None in held for w, x in zip(ws, held) if x is None})
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {w: array("I", f.ids).tobytes() for w, f in zip(new, found)}
+        if len(self.known) + len(fresh) > REMEMBERED:
             self.known.clear()
-            new = list(set().union(*words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        self.known.update(fresh)
+        return [b"".join([fresh[w] if x is None else x for w, x in zip(ws, held)] if None in held else held) for ws, held in zip(words, ids)]
 
 
 @lru_cache(1)
@@ -218,11 +222,12 @@ def read_tokens(spark: SparkSession, path: str, low: int | None = None, high: in
                     pa.array(stops - starts, pa.int64()), pa.array([ids[a - base:b - base].tobytes() for a, b in zip(starts, stops)], pa.binary())],
                     ["doc_id", "part", "at", "n_tokens", "ids"])
 
-    earlier = Window.orderBy("its_part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition that was written
+    # One row for each partition that was written, so it is small at any size of the corpus.
+    earlier = Window.orderBy("its_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (blocks.groupBy(F.col("part").alias("its_part")).agg(F.sum("n_ids").alias("n"))
              .select("its_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier")))
     found = blocks.mapInArrow(unpack, "doc_id long, part int, at long, n_tokens long, ids binary")
-    return found.join(parts, F.col("part") == F.col("its_part")).select("doc_id", (F.col("at") + F.col("earlier")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(parts), F.col("part") == F.col("its_part")).select("doc_id", (F.col("at") + F.col("earlier")).alias("start"), "n_tokens", "ids")
 
 
 def ids_checksum(ids: Column) -> Column:
