@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal: optional minus sign, digits, optional dot and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal: optional minus sign, digits, optional dot and digits. A last line break is no part of it.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,7 +67,7 @@ def lenient_bigint(c: Column | str) -> Column:
 def strict_bigint(c: Column | str) -> Column:
     """Text to bigint, null when it is not an integer; callers reject such rows."""
     t = _col(c)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint"))
 
 
 # Sketch size of the distinct-count estimates: 2^12 buckets give a relative

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +44,7 @@ def utc_date(c: Column | str) -> Column:
 def date_from_compact(c: Column | str) -> Column:
     """``yyyyMMdd`` text to a date; null when invalid."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def utc_timestamp_literal(value) -> Column:

@@ -38,9 +38,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _write_dynamic(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def unwatched(rows: DataFrame) -> DataFrame:
+    """Write the rows without counting anything."""
+    return rows
+
+
+def _write_dynamic(df: DataFrame, path: str, partition_by: Sequence[str], watch: Callable[[DataFrame], DataFrame] = unwatched) -> None:
     # Rows of a partition meet in few files, and adaptive execution splits a large one.
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    (watch(df.hint("rebalance", *partition_by)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
@@ -64,7 +69,7 @@ def _partition_filter(values: list[tuple], partition_by: Sequence[str]):
 def overwrite_partitions(spark: SparkSession, target_path: str, schema: StructType,
                          partition_by: Sequence[str],
                          rebuild: Callable[[DataFrame], DataFrame],
-                         touched: list[tuple] | None = None) -> int:
+                         touched: list[tuple] | None = None, watch: Callable[[DataFrame], DataFrame] = unwatched) -> int:
     """Replace the touched partitions of a table with ``rebuild(current rows)``.
 
     ``touched`` lists the partition values to rewrite; ``rebuild`` receives the
@@ -78,21 +83,23 @@ def overwrite_partitions(spark: SparkSession, target_path: str, schema: StructTy
     staged_path = work_path(spark, "stage")
     _write_dynamic(rebuild(current).select(*schema.fieldNames()), staged_path, partition_by)
     staged = read_partitioned(spark, staged_path, schema)
-    _write_dynamic(staged, target_path, partition_by)
+    _write_dynamic(staged, target_path, partition_by, watch)
     discard(spark, staged_path)
     return len(touched)
 
 
 def upsert_partitioned(spark: SparkSession, source: DataFrame, target_path: str,
                        schema: StructType, keys: Sequence[str],
-                       partition_by: Sequence[str], check_keys: bool = True) -> int:
+                       partition_by: Sequence[str], check_keys: bool = True,
+                       watch: Callable[[DataFrame], DataFrame] = unwatched) -> int:
     """Merge ``source`` into the table at ``target_path`` by ``keys``.
 
     Matched rows are replaced in all columns, new rows inserted and nothing is
     deleted. Only partitions holding a source row are rewritten; an empty source
     changes nothing and a missing target is created from the source. A null or
     repeated source key is rejected before the table is written. The source is
-    computed once, into a staging folder that is deleted at the end. Returns the number of
+    computed once, into a staging folder that is deleted at the end. ``watch`` may
+    observe the rows of the touched partitions as they are written. Returns the number of
     partitions written.
     """
     missing = [p for p in partition_by if p not in keys]
@@ -111,8 +118,8 @@ def upsert_partitioned(spark: SparkSession, source: DataFrame, target_path: str,
             reject_bad_keys(source, keys)
         touched = _partition_values(source, partition_by)
         if not touched or table_exists(spark, target_path):
-            return overwrite_partitions(spark, target_path, schema, partition_by, merge, touched)
-        _write_dynamic(source, target_path, partition_by)
+            return overwrite_partitions(spark, target_path, schema, partition_by, merge, touched, watch)
+        _write_dynamic(source, target_path, partition_by, watch)
         return len(touched)
     finally:
         discard(spark, source_path)

@@ -10,6 +10,7 @@ wins), typed, flagged and upserted into a silver table partitioned by date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from strata.functions.numeric import parse_plain_decimal
 from strata.functions.rules import Rule, failed_reasons
 from strata.functions.temporal import parse_date, parse_utc_timestamp
 from strata.operators.dedup import keep_first
-from strata.operators.upsert import read_partitioned, upsert_partitioned
+from strata.operators.upsert import read_partitioned, unwatched, upsert_partitioned
 from strata.session import work_path
 from strata.tables import read_table
 
@@ -195,28 +196,35 @@ def load_events_landed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cdr_silver_build(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                      silver_path: str | None = None,
-                     quarantine_path: str | None = None) -> DataFrame:
+                     quarantine_path: str | None = None,
+                     watch: Callable[[DataFrame], DataFrame] = unwatched) -> DataFrame:
     """Build the silver call table and its quarantine; return the silver table.
 
+    ``watch`` may observe the silver rows while they are written.
+
     The table is partitioned by ``call_date`` and upserted on
     ``(cdr_id, call_date)``, so rerunning on the same input changes nothing.
     """
     landed = load_cdr_landed(spark, source_dir)
     silver_path = silver_path or work_path(spark, "cdr_silver")
     quarantine_path = quarantine_path or work_path(spark, "cdr_quarantine")
-    publish_silver(spark, cdr_silver_rows(landed, as_of), cdr_quarantine_rows(landed, as_of),
+    publish_silver(spark, watch(cdr_silver_rows(landed, as_of)), cdr_quarantine_rows(landed, as_of),
                    silver_path, quarantine_path, "cdr_id", "call_date", schemas.CDR_SILVER)
     return read_partitioned(spark, silver_path, schemas.CDR_SILVER)
 
 
 def events_silver_build(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                         silver_path: str | None = None,
-                        quarantine_path: str | None = None) -> DataFrame:
-    """Build the silver event table and its quarantine; return the silver table."""
+                        quarantine_path: str | None = None,
+                        watch: Callable[[DataFrame], DataFrame] = unwatched) -> DataFrame:
+    """Build the silver event table and its quarantine; return the silver table.
+
+    ``watch`` may observe the silver rows while they are written.
+    """
     landed = load_events_landed(spark, source_dir)
     silver_path = silver_path or work_path(spark, "events_silver")
     quarantine_path = quarantine_path or work_path(spark, "events_quarantine")
-    publish_silver(spark, event_silver_rows(landed, as_of), event_quarantine_rows(landed, as_of),
+    publish_silver(spark, watch(event_silver_rows(landed, as_of)), event_quarantine_rows(landed, as_of),
                    silver_path, quarantine_path, "event_id", "event_date", schemas.EVENT_SILVER)
     return read_partitioned(spark, silver_path, schemas.EVENT_SILVER)
 

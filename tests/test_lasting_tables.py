@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.functions.numeric import approx_distinct
+from strata.functions.numeric import approx_distinct, lenient_bigint, parse_plain_decimal, strict_bigint
 from strata.operators.guards import DataCheckError
 from strata.operators.upsert import upsert_partitioned, upsert_table
 from strata.plans import orders, telecom_daily, telecom_runs, telecom_silver
@@ -77,6 +77,34 @@ def test_daily_run_gives_the_same_in_steps_and_at_once(spark, tmp_path):
     assert spark.read.schema(schemas.CDR_SILVER).parquet(f"{tmp_path}/steps/silver/cdr").count() == 5
 
 
+def test_a_day_waits_for_its_missing_file(spark, tmp_path):
+    a, b, _ = MARCH
+    sent = spark.createDataFrame([("cdr", f"cdr_{a:%Y%m%d}_001.csv"), ("events", f"events_{a:%Y%m%d}_001.json"), ("events", f"events_{a:%Y%m%d}_002.json"),
+                                  ("cdr", f"cdr_{b:%Y%m%d}_001.csv"), ("events", f"events_{b:%Y%m%d}_001.json")], "feed string, source_file string")
+    for day in (a, b):
+        land(tmp_path, "cdr", day, call(f"C{day.day}", day))
+        land(tmp_path, "events", day, event(f"E{day.day}", day))
+    spark.sql("DROP TABLE IF EXISTS snapshots_waiting")
+
+    def run() -> set:
+        table = telecom_daily.run_days(spark, {f: f"{tmp_path}/{f}" for f in ("cdr", "events")}, f"{tmp_path}/waiting", [a, b], "snapshots_waiting", sent)
+        assert table.count() == spark.table("snapshots_waiting").count()
+        return {r[0] for r in table.select("snapshot_date").collect()}
+
+    assert run() == {b}
+    checks = {(r["feed"], r["file_date"]): (r["missing_files"], r["status"]) for r in telecom_daily.read_file_checks(spark, f"{tmp_path}/waiting").collect()}
+    assert checks == {("cdr", a): (0, "ok"), ("events", a): (1, "mismatch"), ("cdr", b): (0, "ok"), ("events", b): (0, "ok")}
+    (tmp_path / "events" / f"events_{a:%Y%m%d}_002.json").write_text("[]")  # a file without rows has landed too
+    assert run() == {a, b}
+    assert telecom_daily.read_file_checks(spark, f"{tmp_path}/waiting").where("status <> 'ok'").count() == 0
+
+
+def test_numbers_with_a_line_break_are_malformed(spark):
+    rows = spark.createDataFrame([("5",), ("5\n",), ("-1.50",), ("1.5\n",), ("\n5",)], "v string")
+    got = [tuple(r) for r in rows.select(parse_plain_decimal("v", 10, 2).cast("string"), strict_bigint("v"), lenient_bigint("v")).collect()]
+    assert got == [("5.00", 5, 5), (None, None, None), ("-1.50", None, -1), (None, None, None), (None, None, None)]
+
+
 def test_refresh_with_no_ready_day_and_again(spark, tmp_path):
     calls = spark.createDataFrame([("C1", "CUST000001", "2019-05-01", "2019-05-01 10:00:00", "2.00", "local", "1", "1.00", "completed", 0, "cdr_20190501_001.csv")],
                                   schemas.ddl("cdr_id string, customer_id string, call_date string, call_time string, call_duration_mins string, call_type string, "
