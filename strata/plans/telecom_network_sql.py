@@ -57,3 +57,18 @@ typical AS (SELECT tower_id, dayofweek(event_date) AS d, median(events) AS m FRO
 spreads AS (SELECT h.tower_id, t.d, greatest(1.0, median(abs(events - m))) AS s FROM health h JOIN typical t ON h.tower_id = t.tower_id AND dayofweek(event_date) = t.d GROUP BY ALL)
 SELECT event_date, h.tower_id, events, m AS typical_events, s::DOUBLE AS spread, (events - m) / s AS score, CASE WHEN (events - m) / s >= 3 THEN 1 ELSE 0 END AS is_unusual
 FROM health h JOIN typical t ON h.tower_id = t.tower_id AND dayofweek(event_date) = t.d JOIN spreads p ON p.tower_id = h.tower_id AND p.d = t.d"""
+
+
+OUTAGE_CALL_ALERTS_SQL = f"""WITH {CDR_SILVER_CTES},
+{EVENT_SILVER_CTES},
+calls AS (
+  SELECT * FROM cdr_checked WHERE len(reasons) = 0 AND p_time::DATE BETWEEN strptime(source_file[5:12], '%Y%m%d')::DATE - 2 AND strptime(source_file[5:12], '%Y%m%d')::DATE
+  QUALIFY row_number() OVER (PARTITION BY cdr_id ORDER BY source_file) = 1
+),
+outages AS (
+  SELECT * FROM ev_checked WHERE len(reasons) = 0 AND p_time::DATE BETWEEN strptime(source_file[8:15], '%Y%m%d')::DATE - 2 AND strptime(source_file[8:15], '%Y%m%d')::DATE
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY source_file) = 1
+)
+SELECT event_id, cdr_id, c.customer_id, tower_id, o.p_time AS outage_time, c.p_time AS call_time, status, date_diff('second', o.p_time, c.p_time) AS seconds_after
+FROM calls c JOIN outages o ON c.customer_id = o.customer_id AND c.p_time BETWEEN o.p_time AND o.p_time + INTERVAL 60 MINUTE
+WHERE event_type = 'tower_outage'"""
