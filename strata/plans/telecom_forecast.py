@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import telecom_gold as gold
-from strata.plans.telecom_reports import FIRST_DAY, backfill_snapshots
+from strata.plans.telecom_reports import FIRST_DAY, snapshots_between
 from strata.session import work_path
 
 FORECAST_DAY = dt.date(2024, 4, 22)
@@ -57,6 +56,4 @@ def forecast_churn_risk(snapshots: DataFrame, day: dt.date = FORECAST_DAY) -> Da
 def churn_risk_forecast(spark: SparkSession, source_dir: str, day: dt.date = FORECAST_DAY,
                         first: dt.date = FIRST_DAY) -> DataFrame:
     """Forecast and actual churn risk of the week after ``day``, from the snapshots since ``first``."""
-    cdr, events = gold.silver_inputs(spark, source_dir)
-    last = day + dt.timedelta(days=HORIZON_DAYS)
-    return forecast_churn_risk(backfill_snapshots(spark, cdr, events, first=first, last=last), day)
+    return forecast_churn_risk(snapshots_between(spark, source_dir, first, day + dt.timedelta(days=HORIZON_DAYS)), day)

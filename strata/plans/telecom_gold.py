@@ -124,21 +124,21 @@ def build_day_snapshot(cdr_silver: DataFrame, events_silver: DataFrame,
 
 
 def silver_inputs(spark: SparkSession, source_dir: str, as_of: dt.date = silver.DEFAULT_AS_OF,
-                  day: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+                  first: dt.date | None = None, last: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
     """Silver call and event rows derived from the landed tables of a data folder.
 
-    With ``day`` only that day's rows are read. Copies of a record share its date,
-    so the scan can filter before they are dropped.
+    With ``first`` and ``last`` only rows dated from one to the other are read. Copies of a record share its date,
+    so the scan can filter before they are dropped; valid dates sort as text.
     """
     calls, events = silver.load_cdr_landed(spark, source_dir), silver.load_events_landed(spark, source_dir)
-    if day is not None:
-        calls = calls.where(F.col("call_date") == day.isoformat())
-        events = events.where(F.col("event_date") == day.isoformat())
+    if first is not None and last is not None:
+        calls = calls.where(F.col("call_date").between(first.isoformat(), last.isoformat()))
+        events = events.where(F.col("event_date").between(first.isoformat(), last.isoformat()))
     return silver.cdr_silver_rows(calls, as_of), silver.event_silver_rows(events, as_of)
 
 
 def customer_churn_snapshot(spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_DAY,
                             at=DEFAULT_AT) -> DataFrame:
     """The churn-risk and network-health snapshot of one business day."""
-    cdr, events = silver_inputs(spark, source_dir, day=day)
+    cdr, events = silver_inputs(spark, source_dir, first=day, last=day)
     return build_day_snapshot(cdr, events, day, at)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.frequent import most_frequent
 from strata.operators.timeline import DAY_SECS, latest_before, session_starts
 from strata.plans import telecom_reports as reports
 from strata.plans import telecom_silver as silver
@@ -18,6 +19,8 @@ INCIDENT_GAP_MINS = 60
 HOUR_SECS = 3600
 #: A tower's day is unusual from this many spreads above its typical day.
 UNUSUAL_FROM = 3
+#: Destinations in the list of the most called, and the error of that list as a share of all calls.
+MOST_CALLED, MOST_CALLED_ERROR = 100, 0.0005
 
 
 def tower_incident_rows(events: DataFrame, gap_mins: int = INCIDENT_GAP_MINS) -> DataFrame:
@@ -117,3 +120,9 @@ def unusual_day_rows(health: DataFrame) -> DataFrame:
 def unusual_tower_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days on which a tower had far more network events than it usually has on that weekday."""
     return unusual_day_rows(reports.tower_daily_health(spark, source_dir))
+
+
+def most_called_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The numbers that receive the most calls, to spot fraud and mass calling."""
+    found = most_frequent(silver.cdr_silver_build(spark, source_dir), "destination", MOST_CALLED, MOST_CALLED_ERROR)
+    return found.select("destination", F.col("count").alias("calls"))

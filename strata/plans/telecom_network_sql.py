@@ -4,7 +4,7 @@ Each statement takes the plainest way to its result: seconds are counted one by
 simultaneous calls by comparing every two calls of an hour.
 """
 
-from strata.plans.telecom_sql import CDR_SILVER_CTES, EVENT_SILVER_CTES, TOWER_DAILY_HEALTH_SQL
+from strata.plans.telecom_sql import CDR_SILVER_CTES, CHURN_SNAPSHOT_BACKFILL_SQL, EVENT_SILVER_CTES, TOWER_DAILY_HEALTH_SQL
 
 TOWER_INCIDENTS_SQL = f"""WITH {EVENT_SILVER_CTES},
 gaps AS (
@@ -72,3 +72,14 @@ outages AS (
 SELECT event_id, cdr_id, c.customer_id, tower_id, o.p_time AS outage_time, c.p_time AS call_time, status, date_diff('second', o.p_time, c.p_time) AS seconds_after
 FROM calls c JOIN outages o ON c.customer_id = o.customer_id AND c.p_time BETWEEN o.p_time AND o.p_time + INTERVAL 60 MINUTE
 WHERE event_type = 'tower_outage'"""
+
+
+RISK_BAND_HISTORY_SQL = f"""WITH snapshots AS ({CHURN_SNAPSHOT_BACKFILL_SQL}),
+runs AS (
+  SELECT customer_id, snapshot_date AS d, churn_risk_label AS label, row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date)
+    - row_number() OVER (PARTITION BY customer_id, churn_risk_label ORDER BY snapshot_date) AS run FROM snapshots
+),
+periods AS (SELECT customer_id, label, min(d) AS a, count(*) AS n FROM runs GROUP BY customer_id, label, run)
+SELECT customer_id, label AS churn_risk_label, a AS valid_from, lead(a) OVER w AS valid_to, CASE WHEN lead(a) OVER w IS NULL THEN 1 ELSE 0 END AS is_current,
+  n AS snapshots
+FROM periods WINDOW w AS (PARTITION BY customer_id ORDER BY a)"""

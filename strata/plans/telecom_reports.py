@@ -18,6 +18,7 @@ from strata.functions.temporal import parse_date
 from strata.operators.guards import DataCheckError
 from strata.plans import telecom_gold as gold
 from strata.plans import telecom_silver as silver
+from strata.session import work_path
 
 # The business days of the bundled data.
 FIRST_DAY = dt.date(2024, 3, 1)
@@ -243,6 +244,16 @@ def backfill_snapshots(spark: SparkSession, cdr_silver: DataFrame, events_silver
     return gold.customer_snapshots(in_range_cdr, in_range_events, at)
 
 
+def snapshots_between(spark: SparkSession, source_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Snapshots from ``first`` to ``last``. Silver rows of these days are written once, for the check of both feeds and the build."""
+    silver_days = []
+    for name, rows in zip(("calls", "events"), gold.silver_inputs(spark, source_dir, first=first, last=last)):
+        path = work_path(spark, f"silver-{name}")
+        rows.write.parquet(path)
+        silver_days.append(spark.read.schema(rows.schema).parquet(path))
+    return backfill_snapshots(spark, *silver_days, first=first, last=last)
+
+
 def churn_band_counts_rows(snapshots: DataFrame) -> DataFrame:
     """Per (day, churn band): customers, high-value customers and mean score."""
     return (snapshots.groupBy("snapshot_date", "churn_risk_label")
@@ -254,8 +265,7 @@ def churn_band_counts_rows(snapshots: DataFrame) -> DataFrame:
 def churn_band_counts_daily(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
                             last: dt.date = LAST_DAY) -> DataFrame:
     """Customers per churn-risk band and day over the backfilled snapshots."""
-    cdr, events = gold.silver_inputs(spark, source_dir)
-    return churn_band_counts_rows(backfill_snapshots(spark, cdr, events, first=first, last=last))
+    return churn_band_counts_rows(snapshots_between(spark, source_dir, first, last))
 
 
 def churn_watchlist_rows(snapshots: DataFrame) -> DataFrame:
@@ -269,8 +279,7 @@ def churn_watchlist_rows(snapshots: DataFrame) -> DataFrame:
 def churn_watchlist(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
                     last: dt.date = LAST_DAY) -> DataFrame:
     """Retention watchlist over the backfilled snapshots."""
-    cdr, events = gold.silver_inputs(spark, source_dir)
-    return churn_watchlist_rows(backfill_snapshots(spark, cdr, events, first=first, last=last))
+    return churn_watchlist_rows(snapshots_between(spark, source_dir, first, last))
 
 
 def churn_trend_rows(snapshots: DataFrame) -> DataFrame:
@@ -293,8 +302,7 @@ def churn_trend_rows(snapshots: DataFrame) -> DataFrame:
 def churn_score_trend(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
                       last: dt.date = LAST_DAY) -> DataFrame:
     """Day-over-day change of every customer's churn-risk score over the backfill."""
-    cdr, events = gold.silver_inputs(spark, source_dir)
-    return churn_trend_rows(backfill_snapshots(spark, cdr, events, first=first, last=last))
+    return churn_trend_rows(snapshots_between(spark, source_dir, first, last))
 
 
 def outage_call_impact_rows(cdr_silver: DataFrame, events_silver: DataFrame) -> DataFrame:

@@ -335,3 +335,27 @@ def trending_days_rows(stats: DataFrame) -> DataFrame:
 def video_trending_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long each video stays on its region's trending list."""
     return trending_days_rows(landed_statistics(spark, source_dir))
+
+
+def listing_survival_rows(typed: DataFrame) -> DataFrame:
+    """Per region and length of stay: the videos listed that long or longer, those that then dropped out, and the share that stays longer.
+
+    A video that is listed on the region's last day hasn't dropped out: it counts among those at risk up to its stay so
+    far. The windows run over one row for each region and number of days.
+    """
+    dated = typed.withColumn("day", trending_day("trending_date")).where(F.col("day").isNotNull())
+    stays = dated.groupBy("region", "video_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    ends = dated.groupBy(F.col("region").alias("_region")).agg(F.max("day").alias("end"))
+    lengths = (stays.join(F.broadcast(ends), F.col("region").eqNullSafe(F.col("_region")))
+               .groupBy("region", (F.datediff("last", "first") + 1).alias("stay_days"))
+               .agg(F.count(F.lit(1)).alias("videos"), F.count_if(F.col("last") < F.col("end")).alias("dropped_out")))
+    by_length = Window.partitionBy("region").orderBy("stay_days")
+    at_risk = F.sum("videos").over(by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    left = lengths.withColumn("at_risk", at_risk).where("dropped_out > 0").withColumn("stays", 1 - F.col("dropped_out") / F.col("at_risk"))
+    survival = F.aggregate(F.collect_list("stays").over(by_length), F.lit(1.0), lambda product, share: product * share)
+    return left.select("region", "stay_days", "at_risk", "dropped_out", survival.alias("survival"))
+
+
+def video_listing_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long videos stay on the trending list of a region."""
+    return listing_survival_rows(landed_statistics(spark, source_dir))

@@ -129,3 +129,18 @@ best AS (SELECT f.factor AS factor, f.level AS level, region, video_id, max(view
 whole AS (SELECT median(views) AS m FROM (SELECT max(views) AS views FROM timed GROUP BY region, video_id))
 SELECT factor, level, count(*) AS videos, median(views) AS median_views, median(views) / nullif(any_value(m), 0) AS lift
 FROM best, whole GROUP BY factor, level"""
+
+
+VIDEO_LISTING_SURVIVAL_SQL = f"""WITH {TYPED_STATS_CTE},
+stays AS (
+  SELECT region, video_id, max(d) - min(d) + 1 AS stay, max(d) < any_value(finish) AS gone
+  FROM (SELECT *, max(d) OVER (PARTITION BY region) AS finish FROM (SELECT region, video_id, {TRENDING_DAY_SQL} AS d FROM typed) WHERE d IS NOT NULL)
+  GROUP BY region, video_id
+),
+steps AS (
+  SELECT region, stay, count(*) FILTER (gone) AS dropped,
+    (SELECT count(*) FROM stays s WHERE s.region IS NOT DISTINCT FROM t.region AND s.stay >= t.stay) AS risk
+  FROM stays t GROUP BY region, stay
+)
+SELECT region, stay::INT AS stay_days, risk AS at_risk, dropped AS dropped_out, product(1 - dropped / risk) OVER (PARTITION BY region ORDER BY stay) AS survival
+FROM steps WHERE dropped > 0"""

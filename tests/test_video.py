@@ -22,6 +22,7 @@ CASES = [
     (video.video_top_by_region_day, video_sql.VIDEO_TOP_BY_REGION_DAY_SQL),
     (video.video_latest_counts, video_sql.VIDEO_LATEST_COUNTS_SQL),
     (video.video_trending_days, video_sql.VIDEO_TRENDING_DAYS_SQL),
+    (video.video_listing_survival, video_sql.VIDEO_LISTING_SURVIVAL_SQL),
 ]
 
 
@@ -102,3 +103,12 @@ def test_empty_items_give_no_rows(spark):
         json.dump({"kind": "k", "etag": "e", "items": []}, fh)
     docs = spark.read.schema(video.CATEGORY_DOCUMENT).option("multiLine", True).json(root)
     assert video.flatten_categories(docs).count() == 0
+
+
+def test_videos_still_listed_count_as_at_risk_only(spark):
+    """Three of four videos drop out; the one that stays was listed for three days when the data ends."""
+    days = {"a": ["24.01.03"], "b": ["24.01.03", "24.02.03"], "c": ["24.01.03", "24.04.03"], "d": ["24.03.03", "24.05.03", "24.05.03"], "e": ["bad"]}
+    rows = spark.createDataFrame([("us", v, d) for v, some in days.items() for d in some], "region string, video_id string, trending_date string")
+    got = [tuple(r) for r in video.listing_survival_rows(rows).orderBy("stay_days").collect()]
+    assert [r[:4] for r in got] == [("us", 1, 4, 1), ("us", 2, 3, 1), ("us", 4, 1, 1)]
+    assert [round(r[4], 9) for r in got] == [0.75, 0.5, 0.0]
