@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -40,10 +43,10 @@ IMPLIED = {
 }
 #: Elements of formulas and drawings whose content is HTML again.
 HTML_INSIDE = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
-#: Tables inside this many others are shown as plain blocks.
-DEEPEST_TABLE = 20
 _ENDS_P = SPACED | frozenset("div section article header footer nav main aside address details li dt dd".split())
-_HIDDEN_STYLE = re.compile(r"(^|;)\s*(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))", re.I)
+_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([a-z-]+)", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*([a-z]+)", re.I)
+_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -54,10 +57,36 @@ class Element:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    unseen: bool = False  # takes its place, but its text isn't visible; elements inside can be
+    lines: list[str] = field(default_factory=list)  # of a table that has been laid out
 
     def hidden(self) -> bool:
         a = self.attributes
-        return self.tag in HIDDEN or bool(a) and ("hidden" in a or bool(_HIDDEN_STYLE.search(a.get("style") or "")))
+        if self.tag in HIDDEN or "hidden" in a or self.tag == "dialog" and "open" not in a:
+            return True
+        display = _DISPLAY.findall(a.get("style") or "") if a else ()
+        return bool(display) and display[-1].lower() == "none"
+
+
+def hiding_rules(css: str) -> dict[str, bool]:
+    """Whether a style sheet hides the elements of each simple selector: a tag, ``.class`` or ``#id``.
+
+    Rules inside ``@media`` and the like depend on the device and are left out, as are selectors of several parts.
+    """
+    found: dict[str, bool] = {}
+    parts = re.split(r"([{}])", re.sub(r"/\*.*?(\*/|\Z)", "", css, flags=re.S))
+    depth, selectors = 0, ""
+    for i, part in enumerate(parts):
+        if part == "{":
+            depth += 1
+            selectors = parts[i - 1].rpartition(";")[2].strip() if depth == 1 else selectors
+        elif part == "}":
+            depth = max(0, depth - 1)
+        elif depth == 1 and parts[i + 1:i + 2] == ["}"] and parts[i - 1] == "{" and (display := _DISPLAY.findall(part)):
+            for selector in map(str.strip, selectors.split(",")):
+                if _SIMPLE_SELECTOR.fullmatch(selector):
+                    found[selector if selector[0] in ".#" else selector.lower()] = display[-1].lower() == "none"
+    return found
 
 
 class TreeBuilder(HTMLParser):
@@ -69,40 +98,61 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements with each tag
+        self.tables: list[Element] = []
+        self.rules: dict[str, bool] = {}  # of the page's own style sheets
         self.language: str | None = None  # declared by the page's html tag
 
+    def _last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of ``tags``; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _cut(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+
     def _end(self, tags: set[str], until: set[str]) -> None:
         """Close the outermost open element of ``tags`` that stands inside the nearest of ``until``."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in until:
-                return
-            if self.open[i].tag in tags:
-                while i > 1 and self.open[i - 1].tag in tags:
-                    i -= 1
-                del self.open[i:]
-                return
+        place = self._last(tags)
+        if place and place > self._last(until):
+            while place > 1 and self.open[place - 1].tag in tags:
+                place -= 1
+            self._cut(place)
 
     def _drawing(self) -> str | None:
         """``svg`` or ``math`` if the next tag stands in one, not in HTML."""
-        nearest = next((e.tag for e in reversed(self.open) if e.tag in HTML_INSIDE or e.tag in ("svg", "math")), None)
+        nearest = self.open[self._last((*HTML_INSIDE, "svg", "math"))].tag
         return nearest if nearest in ("svg", "math") else None
 
+    def _style(self, element: Element) -> None:
+        """Apply the page's own rules and what the elements around it pass on."""
+        a, style = element.attributes, element.attributes.get("style") or ""
+        if self.rules and element.tag not in ("html", "body") and not _DISPLAY.search(style):  # scripts show a body that starts out hidden
+            names = (element.tag, *(f".{c}" for c in (a.get("class") or "").split()), f"#{a.get('id')}")
+            if ([False] + [self.rules[n] for n in names if n in self.rules])[-1]:
+                a["hidden"] = None
+        own = _VISIBILITY.findall(style) if style else ()
+        element.unseen = own[-1].lower() in ("hidden", "collapse") if own else self.open[-1].unseen
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html" and self.language is None:
             self.language = dict(attrs).get("lang")
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         if tag in _ENDS_P:
             self._end({"p"}, {"table", "td", "th", "li", "div", "body"})
         if tag in IMPLIED:
             self._end(*IMPLIED[tag])
-        if tag == "table" and sum(e.tag == "table" for e in self.open) >= DEEPEST_TABLE:
-            tag = "div"
         element = Element(tag, dict(attrs))
+        self._style(element)
+        if tag == "table":
+            self.tables.append(element)
         if tag in UNDRAWN and self._drawing() == UNDRAWN[tag]:
             element.attributes["hidden"] = None
         self.open[-1].children.append(element)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,22 +160,22 @@ class TreeBuilder(HTMLParser):
         ends = tag not in VOID and (tag in ("svg", "math") or self._drawing() is not None)
         self.handle_starttag(tag, attrs)
         if ends:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
-            if self.open[i].tag == "table":  # a stray end tag in a cell doesn't end the table
-                return
+        place = self._last((tag,))
+        if place and place >= self._last(("table",)):  # a stray end tag in a cell doesn't end the table
+            if tag == "style":
+                self.rules |= hiding_rules("".join(c for c in self.open[place].children if isinstance(c, str)))
+            self._cut(place)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         if self.cdata_elem == "textarea":
             data = unescape(data.replace("\r\n", "\n").removeprefix("\n"))
-        self.open[-1].children.append(data)
+        if not self.open[-1].unseen:
+            self.open[-1].children.append(data)
 
     def close(self) -> None:
         super().close()
@@ -178,38 +228,57 @@ def number(value: str | None, most: int) -> int:
 
 
 def table_lines(table: Element) -> list[str]:
-    """A table's rows with cells lined up; a cell is one line, and a spanning cell takes the places of its columns and rows."""
-    rows: list[list[str]] = []
+    """A table's rows with cells lined up; a cell is one line, and a spanning cell takes the places of its columns and rows.
+
+    Columns in which no cell starts take no room. Tables inside have been laid out before.
+    """
+    rows: list[dict[int, str]] = []  # the cells with text, by column
     captions: list[str] = []
-    taken: dict[int, int] = {}  # for each column, the first row that no cell from above reaches
+    above: list[tuple[int, int, int]] = []  # columns that cells from above cover, and the first row that they don't reach
     stack: list[Element | str | None] = [table]
     while stack:
         e = stack.pop()
         if e is None:  # cells end with their group of rows
-            taken.clear()
+            above = []
         elif isinstance(e, str) or e.hidden():
             if isinstance(e, str) and e.strip():
                 captions.append(_SPACES.sub(" ", e).strip())
         elif e.tag == "tr":
-            row: list[str] = []
+            above = sorted(s for s in above if s[2] > len(rows))
+            row, column, passed, new = {}, 0, 0, []
             for c in e.children:
                 if isinstance(c, Element) and not c.hidden():
-                    while taken.get(len(row), 0) > len(rows):
-                        row.append("")
-                    cells = [" ".join(render(c).split()), *[""] * (number(c.attributes.get("colspan"), 100) - 1)]
+                    while passed < len(above) and above[passed][0] <= column:
+                        column = max(column, above[passed][1])
+                        passed += 1
+                    if text := " ".join(render(c).split()):
+                        row[column] = text
+                    end = column + (number(c.attributes.get("colspan"), 1000) or 1)
                     if (down := number(c.attributes.get("rowspan"), 65534) or 65534) > 1:  # 0 stands for all rows of the group
-                        for i in range(len(row), len(row) + len(cells)):
-                            taken[i] = max(taken.get(i, 0), len(rows) + down)
-                    row += cells
+                        new.append((column, end, len(rows) + down))
+                    column = end
                 elif isinstance(c, str) and c.strip():
                     captions.append(" ".join(c.split()))
+            above += new
             rows.append(row)
         elif e.tag in ("table", "thead", "tbody", "tfoot") and (e is table or e.tag != "table"):
             stack += [None, *reversed(e.children), None]
         else:
-            captions += filter(None, render(e).split("\n"))
-    widths = [max(width(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    return captions + [line for r in rows if (line := "  ".join(c + " " * (w - width(c)) for c, w in zip(r, widths)).rstrip())]
+            captions += e.lines if e.tag == "table" else filter(None, render(e).split("\n"))
+    widths: dict[int, int] = {}
+    for row in rows:
+        for column, text in row.items():
+            widths[column] = max(widths.get(column, 0), width(text))
+    ends = dict(zip(sorted(widths), accumulate(widths[c] + 2 for c in sorted(widths))))
+    lines = []
+    for row in filter(None, rows):
+        line, at = [], 0
+        for column, text in row.items():
+            start = ends[column] - widths[column] - 2
+            line += [" " * (start - at), text]
+            at = start + width(text)
+        lines.append("".join(line))
+    return captions + lines
 
 
 def render(root: Element) -> str:
@@ -241,14 +310,15 @@ def render(root: Element) -> str:
             page.line = []
             continue
         if e.tag == "img":
-            page.text(e.attributes.get("alt") or "")
+            page.text("" if e.unseen else e.attributes.get("alt") or "")
             continue
         spaced = e.tag in SPACED and not (e.tag in ("ul", "ol") and lists)
         if e.tag in BLOCKS:
             page.space() if spaced else page.end_line()
         if e.tag == "table":
-            for line in table_lines(e):
+            for line in e.lines:
                 page.put(line)
+            e.lines = []
             page.gap = 1
             continue
 
@@ -277,6 +347,8 @@ def render(root: Element) -> str:
         children = e.children
         if e.tag in ("option", "optgroup") and (label := e.attributes.get("label")):
             children = [label] if e.tag == "option" else [label, *children]
+        elif e.tag == "details" and "open" not in e.attributes:
+            children = [c for c in children if isinstance(c, Element) and c.tag == "summary"][:1]
         elif e.tag in APART:
             children = [x for c in children for x in (" ", c, " ")]
         stack += reversed(children)
@@ -291,6 +363,8 @@ def read_page(html: str | None) -> tuple[str, str | None]:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    for table in reversed(builder.tables):  # inner tables first
+        table.lines = table_lines(table)
     return render(builder.root), builder.language
 
 

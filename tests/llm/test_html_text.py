@@ -1,5 +1,7 @@
 """Page text: what is visible, and how it is laid out."""
 
+import time
+
 import pytest
 
 from strata.llm import html_text, queries
@@ -22,6 +24,11 @@ from strata.llm import html_text, queries
     ("<textarea>\n a &lt;\n<b>b</b></textarea>c<span aria-hidden=true>d</span>", " a <\n<b>b</b>\ncd"), ("<textarea>a<p>b", "a<p>b"),
     ("<table><tr><th>k<th>n<th>v<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f</table>", "k  n  v\na  b  c\n   d  e\nf"),
     ("<table><thead><tr><th rowspan=0 colspan=2>a<th>b<tr><th>c</thead><tr><td>d<td>e<td>f</table>", "a     b\n      c\nd  e  f"),
+    ("<div style='visibility:hidden'>a<b style='visibility: visible'>b</b>c<img alt=d></div>e", "b\ne"),
+    ("<details>a<summary>s</summary>b<p>c</details><details open><summary>t</summary>d</details><dialog>e</dialog><dialog open>f</dialog>", "s\nt\nd\nf"),
+    ("<style>/* .c{display:none} */ .a, #b {color:red;display:none} @media print{.c{display:none}} div .c{display:none} .d{display:none}.d{display:block}</style>"
+     "<p class='x a'>1<p id=b>2<p class=c>3<p class=d>4<p class=a style='display:block'>5", "3\n\n4\n\n5"),
+    ("<style>body{display:none}</style><body>shown", "shown"), ("<table><tr><td colspan=1000>a<td>b<tr><td>c</table>", "a  b\nc"),
 ])
 def test_layout(html, text):
     assert html_text.visible_text(html) == text
@@ -33,6 +40,16 @@ def test_deep_and_long_pages():
     assert html_text.visible_text("<p>word " * 20_000).count("word") == 20_000
 
 
+@pytest.mark.parametrize("page", [
+    lambda n: "<b>" * n + "</i>" * n, lambda n: "<i><table><td>" + "<b>" * n + "</i>" * n, lambda n: "<table>" + "<tr><td rowspan=900 colspan=900>x<td>y" * (n // 20),
+    lambda n: "<style>" + "a{" * n + "</style>" + "<p class=a>" * n + "x", lambda n: "<svg>" * n + "<g/>" * n, lambda n: "<table><tr><td>" * (n // 8) + "x"])
+def test_time_grows_with_the_page(page):
+    """Each of these pages took minutes when open elements were searched one by one."""
+    start = time.process_time()
+    html_text.visible_text(page(20_000))
+    assert time.process_time() - start < 20
+
+
 def test_all_pages(spark, folder, small):
     found = queries.page_text(spark, small).collect()
     assert len(found) == spark.read.parquet(f"{small}/pages.parquet").count()
