@@ -38,7 +38,7 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
 
     Among equal payloads of at least ``REVISIT_BYTES`` bytes the row with the smallest
     ``page_id`` is the original, and ``original`` names it in all others; else it
-    is null. A null ``html`` is an empty payload.
+    is null. If several rows have that ``page_id``, all of them are originals. A null ``html`` is an empty payload.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
     large = rows.where(F.octet_length("html") >= REVISIT_BYTES)
@@ -99,11 +99,11 @@ def write_archives(pages: DataFrame, folder: str | None = None, file_bytes: int
     return staged(mark_revisits(pages).mapInArrow(run, "path string, bytes long, records long"), "archives")
 
 
-def read_headers(stream: BinaryIO) -> tuple[str, dict[str, str], int]:
-    """The first line, the headers (names in lower case) and the number of bytes read."""
-    first = stream.readline()
+def read_headers(stream: BinaryIO, most: int = 1 << 40) -> tuple[str, dict[str, str], int]:
+    """The first line, the headers (names in lower case) and the number of bytes read, ``most`` at the most."""
+    first = stream.readline(most)
     size, headers = len(first), {}
-    while line := stream.readline():
+    while size < most and (line := stream.readline(most - size)):
         size += len(line)
         if not line.strip():
             break
@@ -113,7 +113,10 @@ def read_headers(stream: BinaryIO) -> tuple[str, dict[str, str], int]:
 
 
 def chunks_of(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
-    """Rows of the chunk table (``CHUNKS``) for every response and revisit of an archive."""
+    """Rows of the chunk table (``CHUNKS``) for every response and revisit of an archive.
+
+    A block of another type than ``application/http``, such as a name server's answer, is all payload.
+    """
     while True:
         version, head, _ = read_headers(stream)
         if not version:
@@ -123,11 +126,12 @@ def chunks_of(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tupl
         left = int(head["content-length"])
         kind = head.get("warc-type")
         if kind in ("response", "revisit"):
-            _, http, size = read_headers(stream)
+            _, http, size = read_headers(stream, left) if left and head.get("content-type", "").startswith("application/http") else ("", {}, 0)
             left -= size
-            own = (head["warc-record-id"].strip("<>"), head.get("warc-refers-to", "").strip("<>") or None, kind, head.get("warc-target-uri"))
+            own = (head.get("warc-record-id", "").strip("<>") or None, head.get("warc-refers-to", "").strip("<>") or None, kind, head.get("warc-target-uri"))
             if kind == "revisit":
-                yield (*own, 0, b"", int(http["content-length"]), head["warc-payload-digest"].removeprefix("sha256:"), True)
+                length, digest = http.get("content-length", ""), head.get("warc-payload-digest")
+                yield (*own, 0, b"", int(length) if length.isdecimal() else None, digest and digest.removeprefix("sha256:"), True)
             else:
                 digest, total, n = hashlib.sha256(), 0, 0
                 while left or not n:
@@ -148,7 +152,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256) cover the payload up to the end of
     the chunk. A revisit is one row without data that states those of the whole
-    payload it refers to. An empty payload is one empty chunk.
+    payload it refers to, as far as its record tells them; a digest of another kind keeps its name. An empty payload is one empty chunk.
+    Requests and other records are passed over, and files that end in ``.gz`` are unpacked on the way.
     """
     names = [x.split()[0] for x in CHUNKS.split(", ")]
     kinds = [pa.string()] * 4 + [pa.int32(), pa.binary(), pa.int64(), pa.string(), pa.bool_()]

@@ -1,5 +1,6 @@
 """Archives: exact round trips in small chunks, and revisits."""
 
+import gzip
 import hashlib
 
 from strata.llm import queries, warc
@@ -40,5 +41,31 @@ def test_pages_match_plain_rules(spark, folder, small):
         assert len(got) == len(rows) and {tuple(r) for r in got} == want
 
 
+def record(kind: str, block: bytes, *headers: str) -> bytes:
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *headers, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Made-up records as crawlers write them; a compressed archive has one member for each."""
+    http = "Content-Type: application/http; msgtype=response"
+    records = [record("warcinfo", b"software: x\r\n"), record("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+               record("response", b"20240301\r\n\r\nexample. 300 IN A 192.0.2.1\n", "WARC-Target-URI: dns:example", "Content-Type: text/dns"),
+               record("revisit", b"", "WARC-Payload-Digest: sha1:ABC", "WARC-Refers-To: <urn:uuid:old>"), record("revisit", b"HTTP/1.1 304 Not Modified\r\nServer: x", http),
+               record("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nbody", http)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    for name in ("a.warc", "b.warc.gz"):
+        got = warc.read_archives(spark.createDataFrame([(f"file://{tmp_path}/{name}",)], "path string")).collect()
+        assert [(r["record_type"], r["refers_to"], bytes(r["data"]), r["payload_bytes"]) for r in got] == [
+            ("response", None, b"20240301\r\n\r\nexample. 300 IN A 192.0.2.1\n", 40), ("revisit", "urn:uuid:old", b"", None), ("revisit", None, b"", None), ("response", None, b"body", 4)]
+        assert [r["payload_digest"] for r in got][1:] == ["sha1:ABC", None, hashlib.sha256(b"body").hexdigest()]
+
+
+def test_rows_that_repeat_the_smallest_id_are_all_originals(spark):
+    pages = spark.createDataFrame([(1, "u", "x" * 200), (1, "u", "x" * 200), (2, "u", "x" * 200)], PAGES)
+    assert sorted((r["page_id"], r["original"]) for r in warc.mark_revisits(pages).collect()) == [(1, None), (1, None), (2, 1)]
+
+
 def test_no_pages(spark, folder):
     assert queries.archived_pages(spark, folder(("pages", [], PAGES))).count() == 0
