@@ -4,8 +4,6 @@ A vocabulary piece has a probability, and a word may be cut into pieces in many
 ways. A word's probability is the sum over all of them, found by the forward
 recursion in log space; a text's is the product over its words and the end. No
 piece spans a space, so each distinct word is scored once for the whole corpus.
-Words seen in learning also have an arc of their own through the lattice, beside
-the cuts into vocabulary pieces.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -129,9 +128,8 @@ def fit_lattice(counts: DataFrame, vocabulary: bytes) -> Lattice:
     """Weigh the pieces of a SentencePiece ``vocabulary`` (the file's bytes) by their use in the words of ``counts``.
 
     A file of merge ranks has no probabilities, so every word seen in learning is
-    cut once by the vocabulary's own rule and the pieces' shares, with one added to
-    each, become their weights. Each distinct word counts once, because the pieces
-    serve mostly for words that are rare or new. Only one number for each piece reaches the driver.
+    cut by the vocabulary's own rule and the pieces' shares of all uses, with one added to
+    each, become their weights. Only one number for each piece reaches the driver.
     """
     import sentencepiece
 
@@ -139,16 +137,15 @@ def fit_lattice(counts: DataFrame, vocabulary: bytes) -> Lattice:
         cutter = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
         sums = np.zeros(cutter.get_piece_size(), np.int64)
         for b in batches:
-            for ids in cutter.encode(b.column("word").to_pylist(), num_threads=1):
-                for i in ids:
-                    sums[i] += 1
+            cuts = cutter.encode(b.column("word").to_pylist(), num_threads=1)
+            np.add.at(sums, np.fromiter(chain.from_iterable(cuts), np.int64), np.repeat(b.column("n").to_numpy(), list(map(len, cuts))))
         at = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(sums[at])], ["piece", "n"])
 
     own = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
     used = counts.where((F.col("n") > 0) & (F.col("word") != END)).mapInArrow(run, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     sums = dict(used.toPandas().itertuples(index=False))
-    ends = 1
+    ends = 1 + (counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0)
     real = [i for i in range(own.get_piece_size()) if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i))]
     spelled = sum(n for i, n in sums.items() if own.is_byte(i)) + 256
     total = sum(sums.get(i, 0) + 1 for i in real) + spelled + ends
@@ -157,27 +154,34 @@ def fit_lattice(counts: DataFrame, vocabulary: bytes) -> Lattice:
     return lattice
 
 
-def weigh_words(counts: DataFrame, lattice: Lattice, total: int, distinct: int) -> DataFrame:
-    """``counts`` with ``weight``, the natural log-probability of each word.
-
-    ``total`` and ``distinct`` count the words seen in learning. The whole-word arcs
-    share ``total / (total + distinct)`` of the probability: that often, a word had been
-    seen before. The cuts into pieces have the rest.
-    """
-    pieces_share = (distinct + 1) / (total + distinct + 1)
-
+def weigh_words(counts: DataFrame, lattice: Lattice) -> DataFrame:
+    """``counts`` with ``weight``, the natural log-probability of each word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = b.column("word").to_pylist()
             weights = lattice.many(words)
             weights[[i for i, w in enumerate(words) if w == END]] = lattice.pieces[END]
-            with np.errstate(divide="ignore"):
-                whole = np.log(b.column("n").to_numpy() / max(1, total) * (1 - pieces_share))
-            yield pa.RecordBatch.from_arrays([b.column("word"), b.column("n"), pa.array(np.logaddexp(whole, weights + np.log(pieces_share)))], ["word", "n", "weight"])
+            yield pa.RecordBatch.from_arrays([b.column("word"), b.column("n"), pa.array(weights)], ["word", "n", "weight"])
 
     return counts.mapInArrow(run, "word string, n long, weight double")
 
 
+def most_used(table: DataFrame, most: int) -> DataFrame:
+    """The words of ``table`` with the most uses: all above a number of uses that at most ``most`` words exceed.
+
+    The number comes from a histogram whose steps grow by an eighth of a doubling, so its size doesn't grow with the corpus.
+    """
+    step = F.floor(F.log2("n") * 8)
+    seen = table.where("n > 0")
+    room, least = most, None
+    for r in seen.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["step"]
+    return seen.where(F.lit(False) if least is None else step >= least)
+
+
 def score(docs: DataFrame, vocabulary: bytes, shared_words: int = SHARED_WORDS) -> DataFrame:
     """Score every row's whole ``text`` with word counts and the lattice, both learned where ``learn`` is true.
 
@@ -192,8 +196,8 @@ def score(docs: DataFrame, vocabulary: bytes, shared_words: int = SHARED_WORDS)
     lattice = fit_lattice(counts, vocabulary)
     whole = counts.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("v")).first()
     total, distinct = whole["n"] or 0, whole["v"]
-    table = staged(weigh_words(counts, lattice, total, distinct), "word-weights")
-    frequent = table.where("n > 0").orderBy(F.desc("n"), "word").limit(shared_words).toPandas()
+    table = staged(weigh_words(counts, lattice), "word-weights")
+    frequent = most_used(table, shared_words).toPandas()
     known = {w.encode(): (n, s) for w, n, s in frequent.itertuples(index=False)}
     end = table.where(F.col("word") == END).select("n", "weight").first() or (0, lattice.pieces[END])
     shared = docs.sparkSession.sparkContext.broadcast(known)

@@ -56,6 +56,27 @@ def test_word_scores_match_plain_counts(spark, folder, small, shared, monkeypatc
             assert r["base_score"] == pytest.approx(base, rel=1e-9) and r["score"] < 0
 
 
+def test_text_score_sums_all_segmentations(spark, monkeypatch):
+    pieces = {"▁a": -1.0, "▁": -2.0, "a": -2.5, "ab": -3.0, "b": -2.0, "▁ab": -4.0, "ba": -3.5, lattice.END: -1.5}
+    monkeypatch.setattr(lattice, "fit_lattice", lambda counts, vocabulary: lattice.Lattice(pieces, -7.0))
+    texts = ["ab a", "AB ab  aba b", "", None, "ab é", "bab"]
+    # Ids may be missing or repeated; each row has a score of its own.
+    rows = [(None if i % 2 else 7, t, i < 3) for i, t in enumerate(texts)]
+    got = lattice.score(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), b"", 1).collect()
+    want = [(i, learn, (sum(math.log(every_cut("▁" + w, pieces, -7.0)) for w in (t or "").lower().split()) - 1.5) / math.log(10)) for i, t, learn in rows]
+    order = lambda x: (x[0] is None, x[1], x[2])
+    for a, b in zip(sorted(((r["doc_id"], r["learn"], r["score"]) for r in got), key=order), sorted(want, key=order), strict=True):
+        assert a[:2] == b[:2] and a[2] == pytest.approx(b[2], abs=1e-9)
+
+
+def test_most_used_words_stay_within_the_bound(spark):
+    table = spark.createDataFrame([(str(i), i) for i in range(200)], "word string, n long")
+    for most in (0, 1, 50, 199, 1000):
+        kept = sorted(r["n"] for r in lattice.most_used(table, most).collect())
+        assert len(kept) <= most and kept == list(range(200 - len(kept), 200))
+    assert lattice.most_used(table, 199).count() == 199
+
+
 def test_no_documents(spark, folder):
     assert os.environ["TOKENIZER_DIR"]
     assert queries.text_likelihood(spark, folder(("documents", [], DOCUMENTS))).count() == 0
