@@ -1,6 +1,7 @@
 """Personal data spans against the patterns applied plainly."""
 
 import hashlib
+import random
 import re
 
 from strata.llm import personal_data, queries
@@ -64,6 +65,24 @@ def test_trees_add_unmarked_numbers_and_spare_clean_text(spark):
     assert not any(found[4 * i + 1]["selected"] or found[4 * i + 3]["selected"] for i in range(300))
 
 
+def test_trees_add_phone_numbers_without_a_plus(spark):
+    # Made-up numbers in made-up sentences; those of the numbers to find are written without the usual mark.
+    rng = random.Random(3)
+    call = ["call me at", "my phone is", "tel.", "mobile:", "fax"]
+    other = ["order", "invoice no.", "part number", "ticket #", "tracking id"]
+    number = lambda: f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    rows = []
+    for i in range(400):
+        rows.append((3 * i, f"{rng.choice(call)} +1 {number()} before noon"))
+        rows.append((3 * i + 1, f"{rng.choice(other)} {rng.randint(100, 999)}-{rng.randint(100, 999)}-{rng.randint(1000, 9999)} has left"))
+        rows.append((3 * i + 2, f"written on {rng.randint(1990, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)} by hand"))
+    rows += [(5000, "call me at (555) 123-4567 before noon"), (5001, "order 555-123-4567 has left"), (5002, "written on 2024-11-12 by hand")]
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in found[5000]["selected"]] == [("phone", 11, 25)]
+    assert not found[5001]["selected"] and not found[5002]["selected"]
+    assert not any(found[i]["selected"] for i in range(1200))
+
+
 def test_overlapping_candidates_settle_on_the_likeliest():
     span = lambda a, b, p: {"kind": "card", "start": a, "end": b, "chance": p}
     kept = personal_data.resolve([span(0, 9, 0.7), span(5, 20, 0.9), span(20, 25, 0.6), span(30, 40, 0.9)], [{"start": 28, "end": 33}])
