@@ -8,7 +8,8 @@ occurs in an item. A run as long as a window is a leak, and all its words are hi
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.columns import staged
+
 WINDOW = 10
 #: Words of all items that one automaton holds; a larger benchmark takes several, one pass over the texts each.
 AUTOMATON_WORDS = 1_000_000
@@ -37,66 +40,88 @@ def words_of(text: str | None) -> list[bytes]:
 class ItemAutomaton:
     """Suffix automaton over the word sequences of items.
 
-    State 0 is the root. ``length`` is the longest run a state stands for, ``link``
-    the state of the longest suffix that isn't in it, and ``items`` tells, for
-    states that stand for a whole window, which items hold that window.
+    State 0 is the root. ``length`` is the longest run a state stands for, and ``link``
+    the state of the longest suffix that isn't in it. Most states can be followed by one
+    word only: ``word`` and ``next`` hold it and where it leads, and ``more`` the other words
+    of the rest. ``holder`` is the nearest state, itself or a suffix, that stands for a whole window of an item.
     """
 
     def __init__(self, items: list[tuple[object, list[bytes]]], window: int = WINDOW):
         self.window = window
         self.ids = [k for k, _ in items]
         self.vocabulary: dict[bytes, int] = {}
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        coded = [[self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words] for _, words in items]
+        self.word, self.next, self.link, self.length = array("i", [-1]), array("i", [0]), array("i", [-1]), array("i", [0])
+        self.more: dict[int, dict[int, int]] = {}
+        coded = [array("i", [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]) for _, words in items]
         for words in coded:
             last = 0
             for w in words:
                 last = self._extend(last, w)
         #: Lengths of windows: the usual one, and those of shorter items, which are windows as a whole.
         self.shortest = min([window, *(len(w) for w in coded if w)])
-        self.items: dict[int, dict[int, set[int]]] = {}
+        owners = array("i")  # state, window length and item, one after the other
         for i, words in enumerate(coded):
             size = min(window, len(words))
             for state, run in self.walk(words) if words else ():
                 if run >= size:
-                    self.items.setdefault(self._cut(state, size), {}).setdefault(size, set()).add(i)
-        # What a state and its suffixes hold: (window length, items), longest first.
-        self.windows: dict[int, list[tuple[int, set[int]]]] = {}
+                    owners.extend((self._cut(state, size), size, i))
+        # The items of a state's windows stand together; ``first`` tells where.
+        table = np.unique(np.array(owners, np.int32).reshape(-1, 3), axis=0)
+        self.size, self.item = array("i", table[:, 1].tobytes()), array("i", table[:, 2].tobytes())
+        first = np.searchsorted(table[:, 0], np.arange(len(self.link) + 1)).astype(np.int32)
+        self.first = array("i", first.tobytes())
+        self.holder = array("i", bytes(4 * len(self.link)))
+        for state in np.argsort(np.array(self.length), kind="stable").tolist():  # a suffix comes before what it ends
+            if state:
+                self.holder[state] = state if self.first[state] < self.first[state + 1] else self.holder[self.link[state]]
+
+    def _follow(self, state: int, w: int) -> int:
+        """Where word ``w`` leads from ``state``; -1 if it can't follow."""
+        if self.word[state] == w:
+            return self.next[state]
+        more = self.more.get(state)
+        return -1 if more is None else more.get(w, -1)
+
+    def _lead(self, state: int, w: int, to: int) -> None:
+        """Let word ``w`` lead from ``state`` to ``to``."""
+        if self.word[state] in (-1, w):
+            self.word[state], self.next[state] = w, to
+        else:
+            self.more.setdefault(state, {})[w] = to
 
     def _extend(self, last: int, w: int) -> int:
         """Append a word after state ``last``; returns the state of the longer run."""
-        there = self.next[last].get(w)
-        if there is not None and self.length[there] == self.length[last] + 1:
+        there = self._follow(last, w)
+        if there >= 0 and self.length[there] == self.length[last] + 1:
             return there
         new = None
-        if there is None:
-            new = self._state({}, self.length[last] + 1)
-            while last != -1 and w not in self.next[last]:
-                self.next[last][w] = new
+        if there < 0:
+            new = self._state(self.length[last] + 1)
+            while last != -1 and (there := self._follow(last, w)) < 0:
+                self._lead(last, w, new)
                 last = self.link[last]
             if last == -1:
-                self.link[new] = 0
                 return new
-            there = self.next[last][w]
         if self.length[there] == self.length[last] + 1:
             self.link[new] = there
             return new
-        twin = self._state(dict(self.next[there]), self.length[last] + 1)
+        twin = self._state(self.length[last] + 1)
+        self.word[twin], self.next[twin] = self.word[there], self.next[there]
+        if there in self.more:
+            self.more[twin] = dict(self.more[there])
         self.link[twin], self.link[there] = self.link[there], twin
-        while last != -1 and self.next[last].get(w) == there:
-            self.next[last][w] = twin
+        while last != -1 and self._follow(last, w) == there:
+            self._lead(last, w, twin)
             last = self.link[last]
         if new is None:
             return twin
         self.link[new] = twin
         return new
 
-    def _state(self, follow: dict[int, int], length: int) -> int:
-        self.next.append(follow)
-        self.length.append(length)
-        self.link.append(0)
-        return len(self.next) - 1
+    def _state(self, length: int) -> int:
+        for column, value in ((self.word, -1), (self.next, 0), (self.length, length), (self.link, 0)):
+            column.append(value)
+        return len(self.word) - 1
 
     def _cut(self, state: int, size: int) -> int:
         """The state of the suffix of ``size`` words."""
@@ -104,27 +129,28 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
-    def walk(self, words: list[int]) -> Iterator[tuple[int, int]]:
+    def walk(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each word: the state, and the length of the longest run that ends here."""
         state = run = 0
         for w in words:
-            while state and w not in self.next[state]:
+            while (to := self._follow(state, w)) < 0 and state:
                 state = self.link[state]
                 run = self.length[state]
-            if w in self.next[state]:
-                state, run = self.next[state][w], run + 1
+            if to >= 0:
+                state, run = to, run + 1
             yield state, run
 
     def found(self, state: int, run: int) -> tuple[int, set[int]]:
         """Length of the longest window that ends here (0: none), and the items of all that do."""
-        if state not in self.windows:
-            at, held = state, []
-            while at > 0:
-                held += self.items.get(at, {}).items()
-                at = self.link[at]
-            self.windows[state] = sorted(held, key=lambda x: -x[0])
-        fits = [(size, items) for size, items in self.windows[state] if size <= run]
-        return (fits[0][0], set().union(*(items for _, items in fits))) if fits else (0, set())
+        longest, items = 0, set()
+        state = self.holder[state]
+        while state:  # the states met stand for ever shorter windows, so there are at most ``window``
+            for i in range(self.first[state], self.first[state + 1]):
+                if self.size[i] <= run:
+                    longest = max(longest, self.size[i])
+                    items.add(self.item[i])
+            state = self.holder[self.link[state]]
+        return longest, items
 
     def match(self, words: list[bytes]) -> tuple[np.ndarray, set[int]]:
         """Which words are hit (booleans), and the items whose windows occur."""
@@ -202,11 +228,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most
     ``items``, the ids of the items whose windows occur, as strings, and ``cleaned``: the text
     without its hits, if there are any and they are at most the share ``cut_below`` of its words. Null has no
     words. Items without words never occur; those without an id are found, but not named.
+    Where the benchmark takes several automata, what one has found is written before the next is sent, so a task never holds two.
     """
-    found = docs.select(F.struct("*").alias("row"), F.lit(None).cast(LEAKS).alias("leaks"))
+    found, sent = docs.select(F.struct("*").alias("row"), F.lit(None).cast(LEAKS).alias("leaks")), None
     for automaton in automata(benchmark, window, most_words):
-        look = lookup(docs.sparkSession.sparkContext.broadcast(automaton), cut_below)
-        found = found.select("row", look(F.col("row.text"), F.col("leaks")).alias("leaks"))
+        if sent:
+            found = staged(found, "leaks")
+            sent.unpersist()
+        sent = docs.sparkSession.sparkContext.broadcast(automaton)
+        found = found.select("row", lookup(sent, cut_below)(F.col("row.text"), F.col("leaks")).alias("leaks"))
     return found
 
 

@@ -1,8 +1,10 @@
 """Benchmark leaks against a plain search for every window."""
 
 import hashlib
+import pickle
 import random
 import re
+import tracemalloc
 
 from strata.llm import decontaminate, queries
 from tests.llm.conftest import DOCUMENTS
@@ -55,6 +57,22 @@ def test_hits_match_plain_search(spark, folder, small, monkeypatch):
     check(spark, small, table("documents"), table("benchmark"))
 
 
+def test_automaton_is_compact():
+    """A few dozen bytes a word, so that one of the largest size takes well below 250 MB in each worker."""
+    rng = random.Random(4)
+    common = [b"w%d" % i for i in range(20_000)]
+    weights = [1 / (i + 1) for i in range(len(common))]
+    items = [(i, rng.choices(common, weights, k=100)) for i in range(500)]
+    stored = pickle.dumps(decontaminate.ItemAutomaton(items))
+    tracemalloc.start()
+    automaton = pickle.loads(stored)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert size < 50_000 * 250
+    hit, found = automaton.match(items[7][1])
+    assert hit.all() and 7 in found
+
+
 def test_passages_are_cut_and_mostly_leaked_documents_go(spark):
     item = "one two three four five six seven eight nine ten eleven"
     rest = "clean words stand all around this passage and stay exactly as they were, "
