@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, language, mixing, sharding, simhash
-from strata.llm.columns import staged
+from strata.llm.columns import finished
+from strata.session import discard, work_path
 from strata.tables import read_table
 
 SHARDS = 40
@@ -52,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each stage's result is written before the next reads it."""
-    docs = read_table(spark, source_dir, "documents")
+    """Apply all stages to the table ``documents``.
+
+    Each stage's result is written before the next reads it. What a stage
+    staged on the way, and the result it read, are deleted once its own is written.
+    """
+    docs, before = read_table(spark, source_dir, "documents"), None
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        path = work_path(spark, name.replace(" ", "-"))
+        docs = finished(lambda: stage(spark, docs, source_dir), path)
+        if before:
+            discard(spark, before)
+        before = path
     return docs

@@ -2,47 +2,32 @@
 
 The root holds all documents. A node that is to fill several shards is split
 along its widest dimension, at the point that divides its bytes in proportion
-to the shards on either side. All nodes of a level are split together, and the
-driver only sees histograms of a fixed size. Only DataFrame operations are used.
+to the shards on either side. All nodes of a level are split together. Each row
+carries its node and moves down one level at a time by a join with that level's
+cuts, a table of at most one row for each shard; histograms and cuts stay
+distributed tables. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.columns import staged
+from strata.llm.columns import staged, stored
 from strata.llm.running import running_total
+from strata.session import discard, work_path
 
 #: Bytes that a document takes in a shard besides its text.
 ROW_OVERHEAD = 16
 #: Steps between the smallest and the largest value of a dimension.
 STEPS = 1 << 20
+#: Places within a step: one block for each hash of the value, spread within the block by a hash of the document.
+BLOCKS, SPREAD = 1 << 10, 1 << 22
 BINS = 2048
-#: A cut is exact enough once its bin holds this share of a shard, or one row. Equal rows can't be told apart, so bins have a least width.
+#: A cut is exact enough once its bin holds this share of a shard, one row or one place.
 TOLERANCE = 0.002
-FINEST = 1e-7
-
-
-@dataclass
-class Node:
-    """A box of the tree: the shards it fills and, once split, where."""
-
-    first: int
-    shards: int
-    dimension: str | None = None
-    cut: float = 0.0
-    low: "Node | None" = None
-    high: "Node | None" = None
-
-    def label(self) -> Column:
-        """The first shard of the leaf that a document falls in."""
-        if self.dimension is None:
-            return F.lit(self.first)
-        return F.when(F.col(self.dimension) < self.cut, self.low.label()).otherwise(self.high.label())
 
 
 def document_size(text: Column) -> Column:
@@ -50,104 +35,127 @@ def document_size(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_OVERHEAD).cast("long")
 
 
-def metadata(docs: DataFrame) -> dict[str, Column]:
-    """The dimensions of the document table, as numbers.
+def metadata() -> dict[str, tuple[Column, Column]]:
+    """The dimensions of the document table: each one's value, and that value as a number.
 
-    Names count by their first six bytes, which keeps their order; null counts as 0.
+    The first six bytes of a name give its number, which keeps names in order;
+    longer names that start alike are told apart by their hash. Null counts as 0.
     """
-    def name(c: str) -> Column:
-        return F.coalesce(F.conv(F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double"), F.lit(0.0))
+    def name(c: str) -> tuple[Column, Column]:
+        start = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
+        return F.col(c), F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(0.0))
 
-    return {"length": F.log2(document_size(F.col("text")).cast("double")), "source": name("source"), "lang": name("lang"),
-            "id": F.coalesce(F.col("doc_id").cast("double"), F.lit(0.0))}
+    size = document_size(F.col("text"))
+    return {"length": (size, F.log2(size.cast("double"))), "source": name("source"), "lang": name("lang"),
+            "id": (F.col("doc_id"), F.coalesce(F.col("doc_id").cast("double"), F.lit(0.0)))}
 
 
-def coordinates(docs: DataFrame, dimensions: Mapping[str, Column]) -> dict[str, Column]:
-    """Scale each dimension to ``STEPS`` steps and spread equal values within a step.
+def coordinates(docs: DataFrame, dimensions: Mapping[str, tuple[Column, Column]]) -> dict[str, Column]:
+    """Each dimension as a whole number: its step, then the hash of the value, then a hash of the document.
 
-    The spread comes from a hash of the document, so that one value shared by a
-    third of all rows can still be cut anywhere, and equal rows stay together.
+    So a value shared by a third of all rows can still be cut anywhere, and
+    equal rows stay together.
     """
-    names = list(dimensions)
-    ends = docs.select(*[f(dimensions[n]).alias(f"{f.__name__}_{n}") for n in names for f in (F.min, F.max)]).first()
+    ends = docs.select(*[f(number).alias(f"{f.__name__}_{n}") for n, (_, number) in dimensions.items() for f in (F.min, F.max)]).first()
     out = {}
-    for i, n in enumerate(names):
+    for i, (n, (value, number)) in enumerate(dimensions.items()):
         low, high = ends[f"min_{n}"] or 0.0, ends[f"max_{n}"] or 0.0
-        step = F.floor((dimensions[n] - low) / (high - low) * STEPS) if high > low else F.lit(0)
-        spread = F.pmod(F.xxhash64(F.lit(i), F.xxhash64("doc_id", "text")), F.lit(1 << 32)) / float(1 << 32)
-        out[f"_at_{i}"] = step.cast("double") + spread
+        step = F.floor((number - low) / (high - low) * STEPS) if high > low else F.lit(0)
+        block = F.pmod(F.xxhash64(F.lit(i), value), F.lit(BLOCKS))
+        place = F.pmod(F.xxhash64(F.lit(i), F.xxhash64("doc_id", "text")), F.lit(SPREAD))
+        out[f"_at_{i}"] = (step.cast("long") * BLOCKS + block) * SPREAD + place
     return out
 
 
-def split_level(points: DataFrame, root: Node, nodes: dict[int, Node]) -> None:
-    """Split every node of ``nodes`` (by first shard) into two."""
-    axes = [c for c in points.columns if c.startswith("_at_")]
-    placed = points.withColumn("_node", root.label()).where(F.col("_node").isin(*nodes))
-    bounds = {r["_node"]: r for r in placed.groupBy("_node").agg(
-        F.sum("size").alias("size"), *[f(a).alias(f"{f.__name__}{a}") for a in axes for f in (F.min, F.max)]).collect()}
-    spans, before, total, axis = {}, {}, {}, {}
-    for k in nodes:
-        r = bounds.get(k)
-        a = max(axes, key=lambda a: r[f"max{a}"] - r[f"min{a}"]) if r else axes[0]
-        axis[k], total[k], before[k] = a, r["size"] if r else 0, 0
-        spans[k] = (r[f"min{a}"], r[f"max{a}"] + 1e-6) if r else (0.0, 1.0)
-    coarse = set(nodes)
-    while coarse:  # each histogram divides the bin that holds the cut
-        spot = F.create_map(*[x for k in coarse for x in (F.lit(k), F.struct(
-            F.lit(axes.index(axis[k])).alias("axis"), F.lit(float(spans[k][0])).alias("low"), F.lit((spans[k][1] - spans[k][0]) / BINS).alias("width")))])
-        bins = placed.withColumn("_spot", spot[F.col("_node")]).withColumn(
-            "_bin", F.floor((F.array(*axes)[F.col("_spot.axis")] - F.col("_spot.low")) / F.col("_spot.width"))).where(f"_bin between 0 and {BINS - 1}")
-        counts: dict[int, list[tuple[int, int, int]]] = {k: [] for k in coarse}
-        for r in bins.where(F.col("_node").isin(*coarse)).groupBy("_node", "_bin").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect():
-            counts[r["_node"]].append((r["_bin"], r["size"], r["rows"]))
-        for k in sorted(coarse):
-            node = nodes[k]
-            aim = total[k] * (node.shards // 2) / node.shards
-            coarse.discard(k)
-            start, step = spans[k][0], (spans[k][1] - spans[k][0]) / BINS
-            for b, size, rows in sorted(counts[k]):
-                if before[k] + size >= aim:
-                    # Cut on the side of this bin that comes closer.
-                    after = before[k] + size - aim < aim - before[k]
-                    node.cut = start + (b + after) * step
-                    spans[k] = (start + b * step, start + (b + 1) * step)
-                    if rows > 1 and size > TOLERANCE * total[k] / node.shards and step > FINEST:
-                        coarse.add(k)
-                    break
-                before[k] += size
-    for k, node in nodes.items():
-        half = node.shards // 2
-        node.low, node.high = Node(k, half), Node(k + half, node.shards - half)
-        node.dimension = axis[k]
-
-
-def shard_tree(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None,
-               dimensions: Mapping[str, Column] | None = None) -> tuple[Node, dict[str, Column]]:
-    """Build the tree; returns its root and the coordinate columns it refers to.
-
-    Give the number of ``shards``, or ``target_bytes`` for each.
+def axes_of(rows: DataFrame) -> list[str]:
+    """The coordinate columns of ``rows``, in order."""
+    return [c for c in rows.columns if c.startswith("_at_")]
+
+
+def widest_dimensions(points: DataFrame) -> DataFrame:
+    """For each node to be split: its widest dimension, cut into bins, and the bytes that belong below the cut."""
+    spans = [F.struct((F.max(a) - F.min(a)).alias("span"), F.lit(i).alias("axis"), F.min(a).alias("low")) for i, a in enumerate(axes_of(points))]
+    nodes = points.where("_shards > 1").groupBy("_node", "_shards").agg(F.sum("size").alias("total"), F.array_max(F.array(*spans)).alias("widest"))
+    return nodes.select(
+        "_node", "widest.axis", "widest.low", F.floor(F.col("widest.span") / BINS + 1).cast("long").alias("width"),
+        (F.col("total") * F.shiftright("_shards", 1) / F.col("_shards")).alias("aim"), F.lit(0).cast("long").alias("before"),
+        (F.col("total") * TOLERANCE / F.col("_shards")).alias("enough"), F.lit(0).cast("long").alias("cut"), F.lit(True).alias("open"))
+
+
+def narrow_cuts(points: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Find the bin that holds each open cut, and divide that bin in turn."""
+    away = F.array(*axes_of(points))[F.col("axis")] - F.col("low")
+    known = ["_node", "axis", "low", "width", "aim", "before", "enough"]
+    bins = (points.join(F.broadcast(cuts.where("open").select(*known)), "_node").withColumn("away", away)
+            .where((F.col("away") >= 0) & (F.col("away") < F.col("width") * BINS))
+            .groupBy(*known, F.floor(F.col("away") / F.col("width")).alias("bin")).agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+    upto = F.col("before") + F.sum("size").over(Window.partitionBy("_node").orderBy("bin"))
+    hit = bins.withColumn("upto", upto).where("upto >= aim").groupBy(*known).agg(F.min(F.struct("bin", "size", "rows", "upto")).alias("hit"))
+    start = F.col("low") + F.col("hit.bin") * F.col("width")
+    below = F.col("hit.upto") - F.col("hit.size")
+    # Cut on the side of the bin that comes closer.
+    cut = start + F.when(F.col("hit.upto") - F.col("aim") < F.col("aim") - below, F.col("width")).otherwise(0)
+    return hit.select("_node", "axis", start.alias("low"), F.floor((F.col("width") - 1) / BINS + 1).cast("long").alias("width"), "aim",
+                      below.alias("before"), "enough", cut.alias("cut"),
+                      ((F.col("hit.rows") > 1) & (F.col("hit.size") > F.col("enough")) & (F.col("width") > 1)).alias("open"))
+
+
+def cut_level(points: DataFrame) -> DataFrame:
+    """Where each node of the current level is cut: a table with at most one row for each shard."""
+    cuts = staged(widest_dimensions(points), "shard-cuts")
+    while not cuts.where("open").isEmpty():
+        cuts = staged(narrow_cuts(points, cuts).unionByName(cuts.where("not open")), "shard-cuts")
+    return cuts.select("_node", "axis", "cut")
+
+
+def descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move each row from its node to the child that it falls in; rows in a leaf stay."""
+    half = F.shiftright("_shards", 1)
+    high = F.array(*axes_of(rows))[F.col("axis")] >= F.col("cut")
+    return rows.join(F.broadcast(cuts), "_node", "left").withColumns({
+        "_node": F.when(high, F.col("_node") + half).otherwise(F.col("_node")),
+        "_shards": F.when(F.col("cut").isNull(), F.col("_shards")).when(high, F.col("_shards") - half).otherwise(half)}).drop("axis", "cut")
+
+
+def at_root(rows: DataFrame, shards: int) -> DataFrame:
+    """All rows in the node that fills every shard."""
+    return rows.withColumns({"_node": F.lit(0), "_shards": F.lit(shards)})
+
+
+def shard_tree(points: DataFrame, shards: int) -> list[DataFrame]:
+    """The cuts of each level, from the root down, for ``points`` with a ``size`` and coordinates."""
+    spark = points.sparkSession
+    points, levels, path = at_root(points, shards), [], None
+    for depth in range((shards - 1).bit_length()):
+        if levels:
+            earlier, path = path, work_path(spark, "shard-points")
+            points = stored(descend(points, levels[-1]), path)
+            if earlier:
+                discard(spark, earlier)
+        levels.append(cut_level(points))
+    if path:
+        discard(spark, path)
+    return levels
+
+
+def assign_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None,
+                  dimensions: Mapping[str, tuple[Column, Column]] | None = None) -> DataFrame:
+    """``docs`` with a column ``shard`` (an existing one is replaced); shards hold nearly equal bytes.
+
+    Give the number of ``shards``, or ``target_bytes`` for each. ``docs`` has
+    ``doc_id``, ``text``, ``lang`` and ``source``, all of which may be null.
+    Equal rows fall in one shard; equal texts under different ids may part, as
+    one text can fill more than a shard. A text longer than a shard has one
+    to itself and makes it larger. The text isn't shuffled.
     """
-    where = coordinates(docs, dimensions or metadata(docs))
+    where = coordinates(docs, dimensions or metadata())
     points = staged(docs.select(document_size(F.col("text")).alias("size"), *[c.alias(n) for n, c in where.items()]), "shard-points")
     if shards is None:
         shards = max(1, round((points.agg(F.sum("size")).first()[0] or 0) / target_bytes))
-    root = Node(0, shards)
-    level = {0: root} if shards > 1 else {}
-    while level:
-        split_level(points, root, level)
-        level = {n.first: n for parent in level.values() for n in (parent.low, parent.high) if n.shards > 1}
-    return root, where
-
-
-def assign_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None) -> DataFrame:
-    """``docs`` with a column ``shard`` (an existing one is replaced); shards hold nearly equal bytes.
-
-    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``, all of which may
-    be null. Equal rows fall in one shard. The text isn't shuffled.
-    """
-    root, where = shard_tree(docs, shards, target_bytes)
-    rows = docs.drop("shard").select(F.struct("*").alias("row"), *[c.alias(n) for n, c in where.items()])
-    return rows.select("row.*", root.label().cast("int").alias("shard"))
+    rows = at_root(docs.drop("shard").select(F.struct("*").alias("row"), *[c.alias(n) for n, c in where.items()]), shards)
+    for cuts in shard_tree(points, shards):
+        rows = descend(rows, cuts)
+    return rows.select("row.*", F.col("_node").alias("shard"))
 
 
 def number_slots(sharded: DataFrame, key: str) -> DataFrame:

@@ -1,9 +1,15 @@
 """Sharding: near-equal bytes, whatever is skewed, and slots without gaps."""
 
+import os
 import zlib
 from collections import defaultdict
+from urllib.parse import urlparse
+
+from pyspark.sql import functions as F
 
 from strata.llm import queries, sharding
+from strata.llm.columns import finished, staged
+from strata.session import work_path
 from tests.llm.conftest import DOCUMENTS
 
 
@@ -29,3 +35,30 @@ def test_target_bytes_and_odd_rows(spark):
     found = sharding.assign_shards(docs, target_bytes=2000).collect()
     assert len(found) == 45 and {r["shard"] for r in found} <= set(range(5))
     assert sharding.assign_shards(docs.limit(0), 40).count() == 0
+
+
+def test_names_that_start_alike_are_told_apart(spark):
+    docs = spark.createDataFrame([(None, "t", None, f"crawl-{i % 2}") for i in range(200)], "doc_id long, text string, lang string, source string")
+    found = {(r["source"], r["shard"]) for r in sharding.assign_shards(docs, 2).collect()}
+    assert found == {("crawl-0", 0), ("crawl-1", 1)} or found == {("crawl-0", 1), ("crawl-1", 0)}
+
+
+def test_plan_grows_with_depth_not_with_shards(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "repeat('x', cast(id % 90 as int)) as text", "'en' as lang", "concat('s', id % 7) as source")
+    found = sharding.assign_shards(docs, 1000)
+    size = [r["size"] for r in found.groupBy("shard").agg(F.sum(sharding.document_size(F.col("text"))).alias("size")).collect()]
+    mean = sum(size) / 1000
+    assert len(size) == 1000 and max(size) < 1.5 * mean and min(size) > 0.5 * mean
+    assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 100_000
+
+
+def test_staged_tables_go_once_the_result_is_written(spark):
+    left = []
+
+    def build():
+        table = staged(spark.range(5), "numbers")
+        left.extend(table.inputFiles())
+        return table.where("id > 2")
+
+    found = finished(build, work_path(spark, "result"))
+    assert found.count() == 2 and left and not any(os.path.exists(urlparse(f).path) for f in left)
