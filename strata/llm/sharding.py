@@ -24,10 +24,9 @@ ROW_OVERHEAD = 16
 #: Steps between the smallest and the largest value of a dimension.
 STEPS = 1 << 20
 #: Places within a step: one block for each hash of the value, spread within the block by a hash of the document.
-BLOCKS, SPREAD = 1 << 10, 1 << 22
-BINS = 2048
-#: A cut is exact enough once its bin holds this share of a shard, one row or one place.
-TOLERANCE = 0.002
+BLOCKS, SPREAD = 1 << 10, 1 << 14
+#: Each pass divides a bin into this many; after ``PASSES`` a bin is a single place, as BINS ** PASSES = STEPS * BLOCKS * SPREAD.
+BINS, PASSES = 1 << 11, 4
 
 
 def document_size(text: Column) -> Column:
@@ -60,7 +59,7 @@ def coordinates(docs: DataFrame, dimensions: Mapping[str, tuple[Column, Column]]
     out = {}
     for i, (n, (value, number)) in enumerate(dimensions.items()):
         low, high = ends[f"min_{n}"] or 0.0, ends[f"max_{n}"] or 0.0
-        step = F.floor((number - low) / (high - low) * STEPS) if high > low else F.lit(0)
+        step = F.least(F.floor((number - low) / (high - low) * STEPS), F.lit(STEPS - 1)) if high > low else F.lit(0)
         block = F.pmod(F.xxhash64(F.lit(i), value), F.lit(BLOCKS))
         place = F.pmod(F.xxhash64(F.lit(i), F.xxhash64("doc_id", "text")), F.lit(SPREAD))
         out[f"_at_{i}"] = (step.cast("long") * BLOCKS + block) * SPREAD + place
@@ -78,34 +77,32 @@ def widest_dimensions(points: DataFrame) -> DataFrame:
     nodes = points.where("_shards > 1").groupBy("_node", "_shards").agg(F.sum("size").alias("total"), F.array_max(F.array(*spans)).alias("widest"))
     return nodes.select(
         "_node", "widest.axis", "widest.low", F.floor(F.col("widest.span") / BINS + 1).cast("long").alias("width"),
-        (F.col("total") * F.shiftright("_shards", 1) / F.col("_shards")).alias("aim"), F.lit(0).cast("long").alias("before"),
-        (F.col("total") * TOLERANCE / F.col("_shards")).alias("enough"), F.lit(0).cast("long").alias("cut"), F.lit(True).alias("open"))
+        (F.col("total") * F.shiftright("_shards", 1) / F.col("_shards")).alias("aim"), F.lit(0).cast("long").alias("before"))
 
 
 def narrow_cuts(points: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Find the bin that holds each open cut, and divide that bin in turn."""
+    """Find the bin that holds each cut, and divide that bin in turn."""
     away = F.array(*axes_of(points))[F.col("axis")] - F.col("low")
-    known = ["_node", "axis", "low", "width", "aim", "before", "enough"]
-    bins = (points.join(F.broadcast(cuts.where("open").select(*known)), "_node").withColumn("away", away)
+    known = ["_node", "axis", "low", "width", "aim", "before"]
+    bins = (points.join(F.broadcast(cuts.select(*known)), "_node").withColumn("away", away)
             .where((F.col("away") >= 0) & (F.col("away") < F.col("width") * BINS))
-            .groupBy(*known, F.floor(F.col("away") / F.col("width")).alias("bin")).agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+            .groupBy(*known, F.floor(F.col("away") / F.col("width")).alias("bin")).agg(F.sum("size").alias("size")))
     upto = F.col("before") + F.sum("size").over(Window.partitionBy("_node").orderBy("bin"))
-    hit = bins.withColumn("upto", upto).where("upto >= aim").groupBy(*known).agg(F.min(F.struct("bin", "size", "rows", "upto")).alias("hit"))
+    hit = bins.withColumn("upto", upto).where("upto >= aim").groupBy(*known).agg(F.min(F.struct("bin", "size", "upto")).alias("hit"))
     start = F.col("low") + F.col("hit.bin") * F.col("width")
     below = F.col("hit.upto") - F.col("hit.size")
     # Cut on the side of the bin that comes closer.
     cut = start + F.when(F.col("hit.upto") - F.col("aim") < F.col("aim") - below, F.col("width")).otherwise(0)
     return hit.select("_node", "axis", start.alias("low"), F.floor((F.col("width") - 1) / BINS + 1).cast("long").alias("width"), "aim",
-                      below.alias("before"), "enough", cut.alias("cut"),
-                      ((F.col("hit.rows") > 1) & (F.col("hit.size") > F.col("enough")) & (F.col("width") > 1)).alias("open"))
+                      below.alias("before"), cut.alias("cut"))
 
 
 def cut_level(points: DataFrame) -> DataFrame:
     """Where each node of the current level is cut: a table with at most one row for each shard."""
-    cuts = staged(widest_dimensions(points), "shard-cuts")
-    while not cuts.where("open").isEmpty():
-        cuts = staged(narrow_cuts(points, cuts).unionByName(cuts.where("not open")), "shard-cuts")
-    return cuts.select("_node", "axis", "cut")
+    cuts = widest_dimensions(points)
+    for _ in range(PASSES):
+        cuts = narrow_cuts(points, cuts)
+    return staged(cuts.select("_node", "axis", "cut"), "shard-cuts")
 
 
 def descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
