@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.plans import telecom_landing, telecom_sql
-from strata.streaming import bronze, silver
+from strata.streaming import bronze, silver, triggers
 from tests.compare import assert_same_rows
 
 CDR_HEADER = ",".join(schemas.CDR_LANDED.fieldNames())
@@ -127,3 +127,19 @@ def test_landing_log_and_silver_stream(spark):
     got = {(r.cdr_id, r.source_file) for r in kept.collect()}
     assert got == {("C1", "cdr_20240301_001.csv"), ("C2", "cdr_20240302_001.csv")}
     assert kept.where(F.col("cdr_id") == "C1").count() == 1
+
+
+def test_many_small_files_become_one_a_day_and_are_listed_by_few_tasks(spark, tmp_path):
+    files = 4 * spark.sparkContext.defaultParallelism + 40
+    for i in range(files):
+        _write(f"{tmp_path}/landing", f"cdr_2024030{1 + i % 2}_{i:03d}.csv", f'{CDR_HEADER}\n"C{i}","CUST000001","2024-03-01","2024-03-01 10:00:00","1.00","local","100","1.00","completed",0\n')
+    bronze.ingest_feed(spark, "cdr", f"{tmp_path}/landing", f"{tmp_path}/bronze", f"{tmp_path}/ckpt")
+    assert bronze.read_bronze(spark, "cdr", f"{tmp_path}/bronze").select("source_file").distinct().count() == files
+    assert len(list((tmp_path / "bronze").rglob("*.parquet"))) == 2
+
+    limit = spark.conf.get(triggers.LISTING_TASKS)
+    query = triggers.run_available(spark, bronze.cdr_file_stream(spark, f"{tmp_path}/landing").writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/ckpt2"))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) < files
+    assert spark.conf.get(triggers.LISTING_TASKS) == limit
