@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from strata.llm.columns import staged
 
 KINDS = ("email", "ip", "card", "phone")
-#: Examples that the trees are fitted on, about; as many more set the thresholds.
-TRAINING_CANDIDATES = 10_000
 #: Share of selected held-out candidates of a kind that must be right.
 PRECISION = 0.95
+#: Held-out candidates are counted by their chance in steps of one part in this many.
+CHANCE_STEPS = 10_000
 CONTEXT = 40
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -163,30 +163,27 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", run("text").alias("candidates"))
 
 
-def fit_selector(candidates: DataFrame, rows: int = TRAINING_CANDIDATES, precision: float = PRECISION):
+def fit_selector(candidates: DataFrame, precision: float = PRECISION):
     """Fit the trees on checked candidates; returns the model and each kind's threshold, or None if there is nothing to tell apart.
 
-    About ``2 * rows`` known candidates, those with the smallest hash, are the sample, each with its unmarked form; half of them is held
-    out. Equal candidates in equal context count once, so neither copies of a document nor the way files are split change what is learned.
-    A kind without a threshold that reaches ``precision`` gets none.
+    All known candidates take part, each with its unmarked form: one half, by hash, is fitted and the other held out for the
+    thresholds. Equal candidates in equal context count once, so neither copies of a document nor the way files are split change what is
+    learned. A kind without a threshold that reaches ``precision`` gets none.
     """
-    known = candidates.where("passed is not null")
-    # The share of hashes that leaves about the wanted number; so the sample never passes through one task.
-    share = min(1.0, 2 * rows / max(1, known.agg(F.approx_count_distinct("place", 0.02)).first()[0]))
-    chosen = known.where(F.abs(F.col("place") / 2.0**63) <= share).dropDuplicates(["place"])
+    chosen = candidates.where("passed is not null").dropDuplicates(["place"])
     shown = F.explode(F.filter(F.array("features", "unmarked"), lambda x: x.isNotNull()))
-    sample = staged(chosen.select("kind", "place", F.col("passed").cast("double").alias("label"), shown.alias("features"))
+    examples = staged(chosen.select("kind", "place", F.col("passed").cast("double").alias("label"), shown.alias("features"))
                     .withColumn("features", array_to_vector("features")), "labelled-candidates")
-    fitted, held = sample.where("place % 2 = 0"), sample.where("place % 2 <> 0")
+    fitted, held = examples.where("place % 2 = 0"), examples.where("place % 2 <> 0")
     if fitted.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1).fit(fitted)
-    chances = model.transform(held).select("kind", "label", vector_to_array("probability")[1].alias("chance")).toPandas()
+    scored = model.transform(held).select("kind", "label", vector_to_array("probability")[1].alias("chance")).where("chance >= 0.5")
+    counted = scored.groupBy("kind", F.floor(F.col("chance") * CHANCE_STEPS).alias("step")).agg(
+        F.min("chance").alias("chance"), F.sum("label").alias("right"), F.count("*").alias("all")).toPandas()
     thresholds = {}
-    for kind, own in chances.sort_values("chance", ascending=False).groupby("kind"):
-        right = own["label"].cumsum() / range(1, len(own) + 1)
-        last = own["chance"].ne(own["chance"].shift(-1))  # equal chances are selected together
-        good = own["chance"][(right >= precision) & last & (own["chance"] >= 0.5)]
+    for kind, own in counted.sort_values("step", ascending=False).groupby("kind"):
+        good = own["chance"][own["right"].cumsum() / own["all"].cumsum() >= precision]
         if len(good):
             thresholds[kind] = float(good.iloc[-1])
     return model, thresholds

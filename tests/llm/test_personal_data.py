@@ -83,6 +83,15 @@ def test_trees_add_phone_numbers_without_a_plus(spark):
     assert not any(found[i]["selected"] for i in range(1200))
 
 
+def test_all_known_candidates_are_learned_from(spark, monkeypatch):
+    fitted, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: fitted.append(rows.count()) or fit(self, rows))
+    known = spark.range(50_000).selectExpr("'card' kind", "id % 2 = 0 passed", "xxhash64(id) place", "array(double(id % 2)) features", "cast(null as array<double>) unmarked")
+    _, thresholds = personal_data.fit_selector(known)
+    assert fitted == [known.where("place % 2 = 0").count()]
+    assert 0.5 <= thresholds["card"] <= 1
+
+
 def test_overlapping_candidates_settle_on_the_likeliest():
     span = lambda a, b, p: {"kind": "card", "start": a, "end": b, "chance": p}
     kept = personal_data.resolve([span(0, 9, 0.7), span(5, 20, 0.9), span(20, 25, 0.6), span(30, 40, 0.9)], [{"start": 28, "end": 33}])
