@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.functions import lineage
 from strata.plans import telecom_landing, telecom_sql
 from strata.streaming import bronze, silver, triggers
 from tests.compare import assert_same_rows
@@ -143,3 +144,11 @@ def test_many_small_files_become_one_a_day_and_are_listed_by_few_tasks(spark, tm
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
     assert stages and max(s.numTasks for s in stages) < files
     assert spark.conf.get(triggers.LISTING_TASKS) == limit
+
+
+def test_the_day_of_a_file_name_takes_one_pattern_search(spark):
+    names = spark.createDataFrame([("cdr_20240301_001.csv",), ("in/cdr_20240302_1234.csv",), ("cdr_20240230_001.csv",), ("2024-03-01",), ("",), (None,)], "name string")
+    days = names.select(lineage.file_date("name").alias("day"))
+    assert [r["day"] for r in days.collect()] == [dt.date(2024, 3, 1), dt.date(2024, 3, 2), None, None, None, None]
+    plan = days._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("regexp") + plan.count("rlike") == 1
