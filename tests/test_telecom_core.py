@@ -57,3 +57,11 @@ def test_guard_names_the_empty_frame(spark):
     require_all_non_empty([(full, "calls"), (full, "events")])
     with pytest.raises(DataCheckError, match="events: no rows"):
         require_all_non_empty([(full, "calls"), (empty, "events")])
+
+
+def _reason_arrays(rows) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().toString().count("missing_id")
+
+
+def test_valid_calls_are_found_without_listing_reasons(spark, sf):
+    assert _reason_arrays(telecom_silver.cdr_silver_rows(telecom_silver.load_cdr_landed(spark, sf))) == 0
