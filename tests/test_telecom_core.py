@@ -65,3 +65,7 @@ def _reason_arrays(rows) -> int:
 
 def test_valid_calls_are_found_without_listing_reasons(spark, sf):
     assert _reason_arrays(telecom_silver.cdr_silver_rows(telecom_silver.load_cdr_landed(spark, sf))) == 0
+
+
+def test_valid_events_are_found_without_listing_reasons(spark, sf):
+    assert _reason_arrays(telecom_silver.event_silver_rows(telecom_silver.load_events_landed(spark, sf))) == 0
