@@ -146,6 +146,14 @@ def test_many_small_files_become_one_a_day_and_are_listed_by_few_tasks(spark, tm
     assert spark.conf.get(triggers.LISTING_TASKS) == limit
 
 
+def test_only_files_of_the_days_asked_for_are_listed(spark, tmp_path):
+    for name in ("cdr_20240301_001.csv", "cdr_20240302_001.csv", "cdr_20240303_001.csv"):
+        _write(str(tmp_path), name, CDR_HEADER)
+    files = telecom_landing.files_in_folder(spark, {"cdr": str(tmp_path)}, [dt.date(2024, 3, 1), dt.date(2024, 3, 3)])
+    assert sorted(r["source_file"] for r in files.collect()) == ["cdr_20240301_001.csv", "cdr_20240303_001.csv"]
+    assert telecom_landing.files_in_folder(spark, {"cdr": str(tmp_path)}).count() == 3
+
+
 def test_the_day_of_a_file_name_takes_one_pattern_search(spark):
     names = spark.createDataFrame([("cdr_20240301_001.csv",), ("in/cdr_20240302_1234.csv",), ("cdr_20240230_001.csv",), ("2024-03-01",), ("",), (None,)], "name string")
     days = names.select(lineage.file_date("name").alias("day"))
