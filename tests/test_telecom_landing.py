@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.functions import lineage
 from strata.plans import telecom_landing, telecom_sql
+from strata.sources import files
 from strata.streaming import bronze, silver, triggers
 from tests.compare import assert_same_rows
 
@@ -25,6 +26,16 @@ def _write(folder: str, name: str, text: str) -> None:
         fh.write(text)
 
 
+def test_csv_fields_run_across_the_parser_buffer(spark, tmp_path):
+    """Long quoted fields with quotes and line breaks, wherever the buffer ends."""
+    names = schemas.CDR_LANDED.fieldNames()
+    values = [f'{i} "x",\n' * (n // 8) for i, n in enumerate((files.READ_AHEAD - 90, 40, 3 * files.READ_AHEAD, 9, files.READ_AHEAD))]
+    lines = [",".join(['"' + v.replace('"', '""') + '"'] + [""] * (len(names) - 1)) for v in values]
+    _write(str(tmp_path), "cdr_20240301_001.csv", "\r\n".join([CDR_HEADER, *lines, ""]))
+    rows = files.read_csv_multiline(spark, str(tmp_path), schemas.CDR_LANDED).select(*names).collect()
+    assert [tuple(r) for r in rows] == [(v, *[None] * (len(names) - 1)) for v in values]
+
+
 def test_archives_match_reference(spark, sf, duck):
     for table, schema, reference in (("call_records", schemas.CDR_LANDED, telecom_sql.CDR_ARCHIVE_BY_MONTH_SQL),
                                      ("network_events", schemas.EVENT_LANDED, telecom_sql.EVENTS_ARCHIVE_BY_MONTH_SQL)):
