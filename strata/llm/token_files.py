@@ -11,10 +11,11 @@ A passage is cut into ids word by word, and a worker remembers the ids of words
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,10 @@ LEAST_GAIN = 0.01
 #: Words whose ids a worker remembers.
 REMEMBERED = 500_000
 
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the white space before it. Byte-level tokenizers never join characters across its ends.
-WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: White space of more than one byte in UTF-8.
+WIDE_SPACE = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
+#: A mark that follows a letter or digit starts a new word, so that a word is the same before a comma and a full stop.
+MARKS = ",.;:!?"
 
 BLOCKS = ("part int, block int, before long, n_ids long, doc_ids array<long>, sizes array<long>, "
           "first_symbol int, pairs binary, lengths binary, symbols binary")
@@ -44,6 +46,36 @@ BLOCKS = ("part int, block int, before long, n_ids long, doc_ids array<long>, si
 _HASH, _HASH_BITS = np.uint64(0x9E3779B97F4A7C15), 16
 
 
+def _bytes_of(characters: str) -> np.ndarray:
+    """For each byte, whether it is one of the ASCII ``characters``."""
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_SPACE, _PLAIN = _bytes_of("\t\n\v\f\r "), _bytes_of(ascii_letters + digits)
+
+
+def word_starts(text: np.ndarray, marks: str) -> np.ndarray:
+    """Where the words of ``text``, UTF-8 bytes, start. Byte-level tokenizers never join characters across these places.
+
+    A word has the white space before it. One of ``marks`` starts a word if an ASCII or Latin-1 letter or a digit precedes it.
+    """
+    space = _SPACE[text]
+    for lead in {c[0] for c in WIDE_SPACE}:
+        at = np.flatnonzero(text == lead)
+        for c in (c for c in WIDE_SPACE if c[0] == lead):
+            here = at[np.all([text[at + k] == c[k] for k in range(1, len(c))], axis=0)] if len(at) else at
+            for k in range(len(c)):
+                space[here + k] = True
+    starts = space.copy()
+    starts[1:] &= ~space[:-1]
+    at = np.flatnonzero(_bytes_of(marks)[text])
+    at = at[at > 1]
+    last, lead = text[at - 1], text[at - 2]
+    latin = (lead == 0xC3) & (last != 0x97) & (last != 0xB7)  # without the signs for times and divided by
+    starts[at[_PLAIN[last] | latin]] = True
+    return starts
+
+
 class Encoder:
     """Token ids of texts, as little-endian 32-bit integers."""
 
@@ -52,19 +84,45 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         split = self.tokenizer.pre_tokenizer
         self.by_word = isinstance(split, ByteLevel) and not split.add_prefix_space and self.tokenizer.normalizer is None
+        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(m for m in MARKS if m not in added)
         self.first_symbol = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no remembered words: the number of each, and where its ids end among all."""
+        self.known: dict[bytes, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [WORD.findall(t) if self.by_word else [t] for t in texts]
-        ids = [list(map(self.known.get, w)) for w in words]
-        new = list({w for ws, held in zip(words, ids) if None in held for w, x in zip(ws, held) if x is None})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: array("I", f.ids).tobytes() for w, f in zip(new, found)}
-        if len(self.known) + len(fresh) > REMEMBERED:
-            self.known.clear()
-        self.known.update(fresh)
-        return [b"".join([fresh[w] if x is None else x for w, x in zip(ws, held)] if None in held else held) for ws, held in zip(words, ids)]
+        if not self.by_word:
+            return [array("I", f.ids).tobytes() for f in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        _, bounds, content = pa.array(texts, pa.large_string()).buffers()
+        bounds = np.frombuffer(bounds, np.int64)[:len(texts) + 1]
+        if not bounds[-1]:
+            return [b""] * len(texts)
+        starts = word_starts(np.frombuffer(content, np.uint8)[:bounds[-1]], self.marks)
+        starts[bounds[:-1][bounds[:-1] < bounds[-1]]] = True
+        cuts = np.append(np.flatnonzero(starts), bounds[-1])
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content]).dictionary_encode()
+        places = self.numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        ends = np.frombuffer(self.ends, np.int64)
+        first, sizes = ends[places], ends[places + 1] - ends[places]
+        until = np.append(0, np.cumsum(sizes))
+        ids = np.frombuffer(self.ids, np.uint32)[np.arange(until[-1]) + np.repeat(first - until[:-1], sizes)].astype("<u4", copy=False)
+        of_texts = until[np.searchsorted(cuts, bounds)]
+        return [ids[a:b].tobytes() for a, b in pairwise(of_texts.tolist())]
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """The number of each word; those not met before go through the tokenizer."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        new = [w for w in words if w not in self.known]
+        for w, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self.known[w] = len(self.known)
+            self.ids.extend(found.ids)
+            self.ends.append(len(self.ids))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
 @lru_cache(1)
@@ -176,8 +234,8 @@ def write_tokens(docs: DataFrame, tokenizer: bytes, end: int = 0, path: str | No
             return pa.RecordBatch.from_pylist([row], BLOCK_SCHEMA)
 
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                some = batch.slice(at, 512)
+            for at in range(0, len(batch), 2048):
+                some = batch.slice(at, 2048)
                 for row in zip(some.column("doc_id").to_pylist(), code.encode(some.column("text").to_pylist())):
                     held.append((row[0], row[1] + last))
                     size += len(held[-1][1]) // 4

@@ -43,6 +43,20 @@ def test_words_are_encoded_as_in_their_text():
     assert got == [np.array(e.ids, "<u4").tobytes() for e in code.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_a_word_before_a_mark_is_encoded_once(monkeypatch):
+    """Also beside letters and white space of several bytes, and after the words were forgotten."""
+    rng, code = random.Random(5), Tokenizer.from_file(str(FILE))
+    parts = [*" \n,.;:!?'ab1éß×÷ª数", "\x85", "\xa0", "\u2003", "\u3000", "\u0301", "<|endoftext|>", " the", " word"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(4000)]
+    ours = token_files.Encoder(FILE.read_bytes())
+    assert ours.encode([" word, word. word! word"]) == [np.array(code.encode(" word, word. word! word").ids, "<u4").tobytes()]
+    assert set(ours.known) == {b" word", b",", b".", b"!"}
+    monkeypatch.setattr(token_files, "REMEMBERED", 1000)
+    for at in range(0, len(texts), 500):
+        some = texts[at:at + 500]
+        assert ours.encode(some) == [np.array(e.ids, "<u4").tobytes() for e in code.encode_batch(some, add_special_tokens=False)]
+
+
 def test_chosen_documents_are_read_without_the_others(spark, folder):
     rows = [(i, f"document {i} " * 40, "en", "site", 0) for i in range(300)]
     docs = spark.read.parquet(folder(("documents", rows, DOCUMENTS)) + "/documents.parquet")
