@@ -14,7 +14,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, repeat
 from string import ascii_letters, digits
 
 import numpy as np
@@ -39,6 +39,8 @@ REMEMBERED = 500_000
 WIDE_SPACE = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
 #: A mark that follows a letter or digit starts a new word, so that a word is the same before a comma and a full stop.
 MARKS = ",.;:!?"
+#: New words that the tokenizer takes in one text, and in one call.
+TOGETHER, LEARNED = 64, 4096
 
 BLOCKS = ("part int, block int, before long, n_ids long, doc_ids array<long>, sizes array<long>, "
           "first_symbol int, pairs binary, lengths binary, symbols binary")
@@ -84,45 +86,73 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         split = self.tokenizer.pre_tokenizer
         self.by_word = isinstance(split, ByteLevel) and not split.add_prefix_space and self.tokenizer.normalizer is None
-        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.marks = "".join(m for m in MARKS if m not in added)
+        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.marks = "".join(m for m in MARKS if m not in "".join(added.values()))
         self.first_symbol = self.tokenizer.get_vocab_size()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        # Byte-level vocabularies write each byte as one character.
+        self.n_bytes = np.zeros(max([*vocabulary.values(), *added], default=-1) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        self.n_bytes[list(added)] = [len(t.encode()) for t in added.values()]
         self.forget()
 
     def forget(self) -> None:
-        """Start with no remembered words: the number of each, and where its ids end among all."""
+        """Start with no remembered words: the number of each, the ids of all, and where each word's end, in bytes."""
         self.known: dict[bytes, int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.ids, self.ends = bytearray(), array("q", [0])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
         if not self.by_word:
+            texts = texts.to_pylist() if isinstance(texts, pa.Array) else texts
             return [array("I", f.ids).tobytes() for f in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        _, bounds, content = pa.array(texts, pa.large_string()).buffers()
-        bounds = np.frombuffer(bounds, np.int64)[:len(texts) + 1]
-        if not bounds[-1]:
+        column = texts.cast(pa.large_string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        _, bounds, content = column.buffers()
+        bounds = np.frombuffer(bounds, np.int64)[column.offset:column.offset + len(column) + 1]
+        if bounds[0] == bounds[-1]:
             return [b""] * len(texts)
-        starts = word_starts(np.frombuffer(content, np.uint8)[:bounds[-1]], self.marks)
+        content, bounds = content.slice(bounds[0], bounds[-1] - bounds[0]), bounds - bounds[0]
+        starts = word_starts(np.frombuffer(content, np.uint8), self.marks)
         starts[bounds[:-1][bounds[:-1] < bounds[-1]]] = True
         cuts = np.append(np.flatnonzero(starts), bounds[-1])
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content]).dictionary_encode()
-        places = self.numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        ends = np.frombuffer(self.ends, np.int64)
-        first, sizes = ends[places], ends[places + 1] - ends[places]
-        until = np.append(0, np.cumsum(sizes))
-        ids = np.frombuffer(self.ids, np.uint32)[np.arange(until[-1]) + np.repeat(first - until[:-1], sizes)].astype("<u4", copy=False)
-        of_texts = until[np.searchsorted(cuts, bounds)]
+        places = self.numbers(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        known = pa.Array.from_buffers(pa.large_binary(), len(self.known), [None, pa.py_buffer(self.ends), pa.py_buffer(self.ids)])
+        _, until, ids = known.take(pa.array(places[words.indices.to_numpy()])).buffers()
+        of_texts, ids = np.frombuffer(until, np.int64)[np.searchsorted(cuts, bounds)], memoryview(ids)
         return [ids[a:b].tobytes() for a, b in pairwise(of_texts.tolist())]
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        """The number of each word; those not met before go through the tokenizer."""
+        """The number of each of the distinct ``words``; those not met before go through the tokenizer."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        new = [w for w in words if w not in self.known]
-        for w, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[w] = len(self.known)
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = [words[i] for i in np.flatnonzero(places < 0).tolist()]
+        if new:
+            first = len(self.known)
+            places[places < 0] = np.arange(first, first + len(new))
+            self.known.update(zip(new, range(first, first + len(new))))
+            for at in range(0, len(new), LEARNED):
+                self.learn(new[at:at + LEARNED])
+        return places
+
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``.
+
+        The tokenizer takes many words in one text, which costs less than a text for each. Words that it could
+        join lie in different texts. The bytes behind the ids tell where each word ends.
+        """
+        data, until = b"".join(words), np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        apart = ~word_starts(np.frombuffer(data, np.uint8), self.marks)[until[:-1]]
+        apart[TOGETHER - 1::TOGETHER] = True
+        texts = [data[a:b].decode() for a, b in pairwise([0, *until[:-1][apart].tolist(), len(data)])]
+        ids = np.array([i for f in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in f.ids], "<u4")
+        reached = np.append(0, np.cumsum(self.n_bytes[ids]))
+        ends = np.searchsorted(reached, until)
+        if reached[-1] != until[-1] or (reached[ends] != until).any():  # the tokenizer left out or changed some bytes
+            found = [f.ids for f in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+            ids, ends = np.array([i for f in found for i in f], "<u4"), np.cumsum([len(f) for f in found])
+        self.ends.frombytes((ends * 4 + len(self.ids)).tobytes())
+        self.ids += ids.tobytes()
 
 
 @lru_cache(1)
@@ -145,7 +175,7 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     while len(symbols) > 1:
         pairs = symbols[:-1] << 32 | symbols[1:]
         ordered = np.sort(pairs)
-        ends = np.flatnonzero(np.diff(ordered, append=-1))
+        ends = np.append(np.flatnonzero(ordered[1:] != ordered[:-1]), len(ordered) - 1)
         counts = np.diff(ends, prepend=-1)
         often = np.flatnonzero(counts >= FREQUENT)
         frequent = ordered[ends[often]][np.argsort(-counts[often], kind="stable")]
@@ -153,13 +183,13 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         # Where two pairs share a slot, the less frequent one waits for the next pass.
         table = np.full(1 << _HASH_BITS, none, np.int32)
         table[_slot(frequent)[::-1]] = np.arange(none - 1, -1, -1)
-        rank = table[_slot(pairs)]
-        rank[np.append(frequent, -1)[rank] != pairs] = none
-        again = (rank[1:] == rank[:-1]) & (rank[1:] < none)
-        if again.any():  # one id several times in a row: every second pair
-            place = np.arange(len(rank))
-            start = np.maximum.accumulate(np.where(np.concatenate(([True], ~again)), place, 0))
-            rank[(place - start) % 2 == 1] = none
+        rank = table.take(_slot(pairs))
+        np.putmask(rank, np.append(frequent, -1).take(rank) != pairs, none)
+        again = np.flatnonzero((rank[1:] == rank[:-1]) & (rank[1:] < none))
+        if len(again):  # one id several times in a row: every second pair
+            place = np.arange(len(again))
+            start = np.maximum.accumulate(np.where(np.diff(again, prepend=-2) > 1, place, 0))
+            rank[again[(place - start) % 2 == 0] + 1] = none
         best = rank < none
         best[1:] &= rank[1:] < rank[:-1]
         best[:-1] &= rank[:-1] < rank[1:]
@@ -171,7 +201,7 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         symbols[at] = (new - 1 + np.cumsum(used))[rank[at]]
         stays = np.ones(len(symbols), bool)
         stays[at + 1] = False
-        symbols = symbols[stays]
+        symbols = symbols.take(np.flatnonzero(stays))
         rules.append(frequent[used])
         new += int(used.sum())
     return symbols, np.concatenate(rules)
@@ -187,14 +217,12 @@ def expansion_lengths(pairs: np.ndarray, first_symbol: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, pairs: np.ndarray, first_symbol: int) -> np.ndarray:
     """The ids behind ``symbols``."""
-    while (new := symbols >= first_symbol).any():
-        at = np.arange(len(symbols)) + np.cumsum(new) - new
-        out = np.empty(len(symbols) + int(new.sum()), np.int64)
-        out[at] = symbols
-        behind = pairs[symbols[new] - first_symbol]
-        out[at[new]], out[at[new] + 1] = behind >> 32, behind & 0xFFFFFFFF
-        symbols = out
-    return symbols
+    plain, behind = np.arange(first_symbol, dtype="<u4").tobytes(), []
+    for pair in zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist()):
+        behind.append(b"".join(plain[4 * s:4 * s + 4] if s < first_symbol else behind[s - first_symbol] for s in pair))
+    ends = np.append(np.arange(first_symbol + 1) * 4, len(plain) + np.cumsum([len(ids) for ids in behind], dtype=np.int64))
+    table = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(plain + b"".join(behind))])
+    return np.frombuffer(table.take(pa.array(symbols)).buffers()[2] or b"", "<u4")
 
 
 def stretch(symbols: np.ndarray, pairs: np.ndarray, lengths: np.ndarray, first_symbol: int, start: int, stop: int) -> np.ndarray:
@@ -236,7 +264,7 @@ def write_tokens(docs: DataFrame, tokenizer: bytes, end: int = 0, path: str | No
         for batch in batches:
             for at in range(0, len(batch), 2048):
                 some = batch.slice(at, 2048)
-                for row in zip(some.column("doc_id").to_pylist(), code.encode(some.column("text").to_pylist())):
+                for row in zip(some.column("doc_id").to_pylist(), code.encode(some.column("text"))):
                     held.append((row[0], row[1] + last))
                     size += len(held[-1][1]) // 4
                     if size >= BLOCK:

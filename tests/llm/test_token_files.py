@@ -6,7 +6,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from strata.llm import queries, token_files
 from tests.llm.conftest import DOCUMENTS
@@ -57,6 +57,31 @@ def test_a_word_before_a_mark_is_encoded_once(monkeypatch):
         assert ours.encode(some) == [np.array(e.ids, "<u4").tobytes() for e in code.encode_batch(some, add_special_tokens=False)]
 
 
+def test_new_words_share_a_text():
+    """The tokenizer takes many words in one text, and each still gets its own ids."""
+    class Counting:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return code.encode_batch_fast(texts, **options)
+
+    code, ours = Tokenizer.from_file(str(FILE)), token_files.Encoder(FILE.read_bytes())
+    ours.tokenizer = Counting()
+    words = [f"{a}{b}{c}é" for a in "abcdefgh" for b in "ijklmnop" for c in "qrstuvwxyz"]
+    for text in (" ".join(words), " ".join(reversed(words)), "\n".join(words[::7])):
+        assert ours.encode([text]) == [np.array(code.encode(text).ids, "<u4").tobytes()]
+    assert ours.tokenizer.texts < 40
+
+
+def test_a_tokenizer_without_some_bytes():
+    """It leaves them out, so the ids don't tell where a word ends."""
+    small = Tokenizer(models.BPE({"a": 0, "b": 1, "Ġ": 2, "ab": 3, "Ġab": 4}, [("a", "b"), ("Ġ", "ab")]))
+    small.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    texts = ["ab abc ab cab", "", "c", " c ab  ab bc c aab", "abab c"]
+    assert token_files.Encoder(small.to_str().encode()).encode(texts) == [np.array(small.encode(t).ids, "<u4").tobytes() for t in texts]
+
+
 def test_chosen_documents_are_read_without_the_others(spark, folder):
     rows = [(i, f"document {i} " * 40, "en", "site", 0) for i in range(300)]
     docs = spark.read.parquet(folder(("documents", rows, DOCUMENTS)) + "/documents.parquet")
