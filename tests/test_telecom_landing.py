@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions import lineage
+from strata.operators.upsert import table_exists
 from strata.plans import telecom_landing, telecom_sql
 from strata.sources import files
 from strata.streaming import bronze, silver, triggers
@@ -141,6 +142,26 @@ def test_landing_log_and_silver_stream(spark):
     assert kept.where(F.col("cdr_id") == "C1").count() == 1
 
 
+def test_new_rows_are_staged_only_if_the_table_has_rows_to_search(spark, tmp_path, monkeypatch):
+    staged, path = [], f"{tmp_path}/calls"
+    monkeypatch.setattr(silver, "work_path", lambda _, label: staged.append(f"{tmp_path}/{label}-{len(staged)}") or staged[-1])
+    one, two = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+
+    def insert(*rows) -> tuple[list, int]:
+        new = spark.createDataFrame(rows, "id string, day date, n int").groupBy("id", "day").agg(F.min("n").alias("n"))
+        silver.insert_new_keys(spark, new, path, "id", "day")
+        kept = [] if not table_exists(spark, path) else spark.read.parquet(path).select("id", "day", "n").collect()
+        return sorted(tuple(r) for r in kept), len(staged)
+
+    first = [("a", one, 1), ("b", two, 2)]
+    assert insert() == ([], 0)
+    assert insert(*first) == (first, 0)
+    assert insert() == (first, 1)
+    # known ids stay as they are, and new ones are added
+    assert insert(("a", one, 9), ("c", two, 3)) == ([*first, ("c", two, 3)], 2)
+    assert not any(os.path.exists(folder) for folder in staged)
+
+
 def test_many_small_files_become_one_a_day_and_are_listed_by_few_tasks(spark, tmp_path):
     files = 4 * spark.sparkContext.defaultParallelism + 40
     for i in range(files):
