@@ -142,6 +142,29 @@ def test_landing_log_and_silver_stream(spark):
     assert kept.where(F.col("cdr_id") == "C1").count() == 1
 
 
+def test_landing_log_counts_the_rows_of_odd_files_without_their_columns(spark, tmp_path, monkeypatch, capsys):
+    """The texts are made up for the test; each file has as many rows as bronze gets from it."""
+    line = '"C1","CUST000001","2024-03-01","2024-03-01 10:00:00","1.00","local","100","1.00","ok",0'
+    texts = {"cdr": {"cdr_20240301_001.csv": [line, line], "cdr_20240301_002.csv": [line, "", "C2", f"{line},9,9", "", ",,", "   "],
+                     "cdr_20240230_1234.csv": ['"two\n\nlines, ""quoted"""', line], "calls.csv": [line], "cdr_20240302_001.csv": []},
+             "events": {"events_20240301_001.json": '[{"event_id": "E1"}, {}, {"event_id": [1], "other": 2}]', "events_20240301_002.json": "[]",
+                        "events_20240302_001.json": '[{"event_id": "E1"}, 5]', "events_20240302_002.json": '[{"event_id": "E1"}, {"event_id"'}}
+    queries, run, expected = [], bronze.run_available, []
+    monkeypatch.setattr(bronze, "run_available", lambda *args: queries.append(run(*args)))
+    for feed, own in texts.items():
+        for name, text in own.items():
+            _write(f"{tmp_path}/{feed}", name, text if feed == "events" else "\n".join([CDR_HEADER, *text, ""]))
+        bronze.ingest_feed(spark, feed, f"{tmp_path}/{feed}", f"{tmp_path}/bronze_{feed}", f"{tmp_path}/ckpt_{feed}")
+        rows = bronze.read_bronze(spark, feed, f"{tmp_path}/bronze_{feed}")
+        expected += [(feed, *r) for r in rows.groupBy("source_file", "file_date", "file_region").count().collect()]
+        bronze.landing_log_flow(spark, feed, f"{tmp_path}/{feed}", f"{tmp_path}/log", f"{tmp_path}/ckpt_log_{feed}")
+        capsys.readouterr()
+        queries[-1].explain()
+        assert "ReadSchema: struct<>" in capsys.readouterr().out
+    assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in bronze.read_landing_log(spark, f"{tmp_path}/log").collect())
+    assert len(expected) == 7
+
+
 def test_new_rows_are_staged_only_if_the_table_has_rows_to_search(spark, tmp_path, monkeypatch):
     staged, path = [], f"{tmp_path}/calls"
     monkeypatch.setattr(silver, "work_path", lambda _, label: staged.append(f"{tmp_path}/{label}-{len(staged)}") or staged[-1])
